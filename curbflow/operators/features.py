@@ -197,10 +197,10 @@ FEATURES_A = [
 
 def hourly_feature_table(scored: DataFrame, min_records: int = MIN_JUNCTION_RECORDS) -> DataFrame:
     """Signal rows of the dense grid with all Model A features, the count and the train/test split."""
-    profile = hourly_record_profile(rich_junction_records(scored, min_records))
+    profile = hourly_record_profile(rich_junction_records(scored, min_records)).checkpoint(eager=True)
     grid = dense_grid(profile).drop(*DESCRIPTORS).join(profile.select(*KEY, *DESCRIPTORS), list(KEY), "left")
     full = daily_count_rank(ewm_feature(lag_rolling(fill_descriptors(grid)))).checkpoint(eager=True)
-    signal = signal_filter(full)
+    signal = signal_filter(full).checkpoint(eager=True)
     cutoff = split_cutoff(signal)
     enc = target_encodings(signal, cutoff)
     codes = junction_codes(full)
