@@ -2,7 +2,7 @@
 
 The graph is kept as two DataFrames, nodes and edges. PageRank is a loop of one join and one
 grouped sum per round over the edges; only the convergence error (a scalar) reaches the driver,
-and lineage is cut with ``checkpoint`` every few rounds.
+and lineage is cut with ``checkpoint`` every round.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from curbflow.functions.numeric import round_half_even
 DAMPING = 0.85
 MAX_ROUNDS = 100
 TOLERANCE = 1e-6
+# rank tables up to this many nodes (counted before the loop) are broadcast into the edge join
+BROADCAST_NODES = 2_000_000
 
 
 def spillover_edges(pairs: DataFrame, stress: DataFrame, stress_col: str = "stress") -> DataFrame:
@@ -37,8 +39,8 @@ def spillover_edges(pairs: DataFrame, stress: DataFrame, stress_col: str = "stre
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, node_col: str = "id", damping: float = DAMPING,
-             max_rounds: int = MAX_ROUNDS, tol: float = TOLERANCE, fixed_rounds: int | None = None,
-             checkpoint_every: int = 5) -> DataFrame:
+             max_rounds: int = MAX_ROUNDS, tol: float = TOLERANCE,
+             fixed_rounds: int | None = None) -> DataFrame:
     """Weighted PageRank with uniform start and teleport, and dangling mass spread evenly.
 
     Out-weights are normalised per source. The loop stops when the L1 change is below N * tol, or
@@ -55,35 +57,41 @@ def pagerank(nodes: DataFrame, edges: DataFrame, node_col: str = "id", damping:
         .select("source", "target", (F.col("weight") / F.col("_ow")).alias("p"))
         .checkpoint(eager=True)
     )
-    dangling = ids.join(out_w.select(F.col("source").alias("node")), "node", "left_anti").checkpoint(eager=True)
-    rank = ids.select("node", F.lit(1.0 / n_nodes).alias("pr")).checkpoint(eager=True)
+    flags = ids.join(out_w.select(F.col("source").alias("node"), F.lit(False).alias("_has_out")), "node", "left")
+    rank = flags.select("node", F.col("_has_out").isNull().alias("dangling"),
+                        F.lit(1.0 / n_nodes).alias("pr")).checkpoint(eager=True)
+    dangling_mass = rank.agg(F.sum(F.when(F.col("dangling"), F.col("pr")).otherwise(0.0))).first()[0] or 0.0
     rounds = fixed_rounds if fixed_rounds is not None else max_rounds
+    small = n_nodes <= BROADCAST_NODES
     for r in range(rounds):
-        dangling_mass = rank.join(dangling, "node").agg(F.coalesce(F.sum("pr"), F.lit(0.0))).scalar()
+        src = rank.select(F.col("node").alias("source"), "pr")
         contrib = (
-            trans.join(rank.select(F.col("node").alias("source"), "pr"), "source")
+            trans.join(F.broadcast(src) if small else src, "source")
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("pr") * F.col("p")).alias("_c"))
         )
+        prev = rank.select("node", "dangling", F.col("pr").alias("_old"))
         new_rank = (
-            rank.select("node", F.col("pr").alias("_old"))
+            (F.broadcast(prev) if small else prev)
             .join(contrib, "node", "left")
             .select(
-                "node",
-                "_old",
-                (F.lit(damping) * (F.coalesce(F.col("_c"), F.lit(0.0)) + dangling_mass / F.lit(float(n_nodes)))
+                "node", "dangling", "_old",
+                (F.lit(damping) * (F.coalesce(F.col("_c"), F.lit(0.0)) + F.lit(dangling_mass / n_nodes))
                  + F.lit((1.0 - damping) / n_nodes)).alias("pr"),
             )
         )
-        if (r + 1) % checkpoint_every == 0:
-            new_rank = new_rank.checkpoint(eager=True)
-        else:
-            new_rank = new_rank.cache()
-        previous = rank
-        rank = new_rank.select("node", "pr")
-        # the error also materialises this round before the previous one is released
-        err = new_rank.agg(F.sum(F.abs(F.col("pr") - F.col("_old")))).first()[0]
-        previous.unpersist()
-        if fixed_rounds is None and err is not None and err < n_nodes * tol:
+        new_rank = new_rank.cache()
+        # one pass gives both the convergence error and the dangling mass of the next round
+        stats = new_rank.agg(
+            F.sum(F.abs(F.col("pr") - F.col("_old"))).alias("err"),
+            F.sum(F.when(F.col("dangling"), F.col("pr")).otherwise(0.0)).alias("dm"),
+        ).first()
+        # the rank table feeds two branches of the next round, so the plan would double every
+        # round; a checkpoint (written from the cached round) gives the next round a fresh leaf
+        stored = new_rank.checkpoint(eager=True)
+        new_rank.unpersist()
+        rank = stored.select("node", "dangling", "pr")
+        dangling_mass = stats["dm"] or 0.0
+        if fixed_rounds is None and stats["err"] is not None and stats["err"] < n_nodes * tol:
             break
     return rank.select(F.col("node").alias(node_col), F.col("pr").alias("centrality"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curbflow.session import ship_package
+from curbflow.session import group_parallelism, ship_package
 
 N_TREES = 200
 SAMPLE_SIZE = 256
@@ -143,6 +143,7 @@ def fit(features: DataFrame, columns: list[str], key: str = "violation_id", n_tr
         tree = grow_tree(pdf[cols].to_numpy(dtype=float), rng, max_depth)
         return pd.DataFrame([{"tree": t, **tree}])
 
+    sample = sample.repartition(group_parallelism(spark), "tree")
     grown = sample.groupBy("tree").applyInPandas(grow, _tree_schema(len(cols)))
     trees = sorted((r.asDict() for r in grown.collect()), key=lambda d: d["tree"])
     for tr in trees:
@@ -165,7 +166,8 @@ def score_vectors(vectors: DataFrame, columns: list[str], trees: list[dict], out
             yield pdf
 
     ship_package(vectors.sparkSession)
-    return vectors.mapInPandas(score, schema)
+    spread = vectors.repartition(group_parallelism(vectors.sparkSession))
+    return spread.mapInPandas(score, schema)
 
 
 def anomaly_scores(features: DataFrame, columns: list[str], key: str = "violation_id", **kw) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.operators.timeseries import normalized_series
-from curbflow.session import ship_package
+from curbflow.session import group_parallelism, ship_package
 
 HIDDEN = 16
 WINDOW = 8
@@ -165,4 +165,7 @@ def stress_forecast(hourly: DataFrame) -> DataFrame:
     """(junction_name, predicted_stress_next_h) for every named junction with a timed ticket."""
     ship_package(hourly.sparkSession)
     series = normalized_series(hourly).select("junction_name", "hour_bucket", F.col("x").cast("double"))
+    # an explicit repartition by key keeps one junction per group spread over all cores; adaptive
+    # execution would otherwise coalesce this small shuffle into a single task
+    series = series.repartition(group_parallelism(hourly.sparkSession), "junction_name")
     return series.groupBy("junction_name").applyInPandas(_forecast_group, FORECAST_SCHEMA)

@@ -82,3 +82,8 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, root))
     spark.sparkContext.addPyFile(out)
     _SHIPPED.add(app_id)
+
+
+def group_parallelism(spark: SparkSession) -> int:
+    """Partitions for grouped pandas work: one per available core, so groups spread over executors."""
+    return max(1, spark.sparkContext.defaultParallelism)
