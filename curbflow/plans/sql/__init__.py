@@ -21,6 +21,12 @@ def _read(name: str) -> str:
 def reference_sql() -> dict[str, str]:
     """Map of query name -> DuckDB SQL text, with the shared definitions expanded."""
     parts = {n[1:-4]: _read(n) for n in os.listdir(_HERE) if n.startswith("_") and n.endswith(".sql")}
+    # shared parts may use each other ({scored} inside {standin_scores}), so expand them first
+    for _ in range(len(parts)):
+        for key in parts:
+            for other, body in parts.items():
+                if other != key:
+                    parts[key] = parts[key].replace("{" + other + "}", body.strip().rstrip(";"))
     out = {}
     for name in sorted(os.listdir(_HERE)):
         if name.endswith(".sql") and not name.startswith("_"):

@@ -26,7 +26,7 @@ WITH parsed AS (
     CASE vehicle_type WHEN 'TANKER' THEN 3.0 WHEN 'BUS' THEN 2.5 WHEN 'TRUCK' THEN 2.5 WHEN 'LGV' THEN 2.0
       WHEN 'HGV' THEN 2.0 WHEN 'MINI TRUCK' THEN 2.0 WHEN 'MAXI-CAB' THEN 1.8 WHEN 'PASSENGER AUTO' THEN 1.5
       WHEN 'GOODS AUTO' THEN 1.5 WHEN 'AUTO' THEN 1.5 WHEN 'CAR' THEN 1.0 WHEN 'MOPED' THEN 0.6
-      WHEN 'SCOOTER' THEN 0.5 WHEN 'MOTOR CYCLE' THEN 0.5 WHEN 'CYCLE' THEN 0.3 ELSE 1.0 END AS vehicle_weight,
+      WHEN 'SCOOTER' THEN 0.5 WHEN 'MOTOR CYCLE' THEN 0.5 WHEN 'CYCLE' THEN 0.3 ELSE 1.0 END::DOUBLE AS vehicle_weight,
     CASE WHEN lower(regexp_replace(junction_name, '^\s+|\s+$', '', 'g')) IN ('no junction', '', 'nan') THEN 0 ELSE 1 END
       AS near_junction,
     CASE WHEN len(list_filter(violation_types, lambda x: contains(upper(x), 'CROSSING'))) > 0 THEN 1 ELSE 0 END AS near_crossing,
@@ -35,10 +35,10 @@ WITH parsed AS (
 ), factors AS (
   SELECT *,
     CASE WHEN near_junction = 1 AND near_crossing = 1 THEN 1.0 WHEN near_junction = 1 THEN 0.8
-         WHEN near_crossing = 1 THEN 0.6 WHEN main_road = 1 THEN 0.5 ELSE 0.3 END AS prox_score,
-    (CASE WHEN hour_ist IS NULL THEN 1.0 WHEN hour_ist IN (8, 9, 10, 17, 18, 19, 20) THEN 1.5
+         WHEN near_crossing = 1 THEN 0.6 WHEN main_road = 1 THEN 0.5 ELSE 0.3 END::DOUBLE AS prox_score,
+    ((CASE WHEN hour_ist IS NULL THEN 1.0 WHEN hour_ist IN (8, 9, 10, 17, 18, 19, 20) THEN 1.5
           WHEN hour_ist IN (6, 7, 21) THEN 1.2 WHEN hour_ist < 6 OR hour_ist >= 22 THEN 0.6 ELSE 1.0 END)
-      * (CASE WHEN coalesce(weekend, 0) = 1 THEN 0.85 ELSE 1.0 END) AS time_mult
+      * (CASE WHEN coalesce(weekend, 0) = 1 THEN 0.85 ELSE 1.0 END))::DOUBLE AS time_mult
   FROM flagged
 )
 SELECT * EXCLUDE (raw),
