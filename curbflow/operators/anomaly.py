@@ -15,16 +15,19 @@ CONTAMINATION = 0.05
 def standardize(scored: DataFrame, features=ANOMALY_FEATURES, keep=("violation_id",)) -> DataFrame:
     """z = (x - mean) / population std over all rows, nulls read as 0; a constant feature gives 0.
 
-    Means and deviations come from one aggregate used as scalar subqueries.
+    Means and deviations are fitted in one aggregate pass and applied as constants.
     """
     filled = scored.select(*keep, *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f"_x_{f}") for f in features])
+    # the fitted scaler: one aggregate pass, its 2 x 8 parameters used as literals
     stats = filled.agg(*[F.avg(f"_x_{f}").alias(f"m_{f}") for f in features],
-                       *[F.stddev_pop(f"_x_{f}").alias(f"s_{f}") for f in features])
+                       *[F.stddev_pop(f"_x_{f}").alias(f"s_{f}") for f in features]).first()
     cols = []
     for f in features:
-        m = stats.select(f"m_{f}").scalar()
-        s = stats.select(f"s_{f}").scalar()
-        cols.append(F.when(s > 0, (F.col(f"_x_{f}") - m) / s).otherwise(F.lit(0.0)).alias(f"z_{f}"))
+        m, sd = stats[f"m_{f}"], stats[f"s_{f}"]
+        if sd is None or sd <= 0 or m is None:
+            cols.append(F.lit(0.0).alias(f"z_{f}"))
+        else:
+            cols.append(((F.col(f"_x_{f}") - F.lit(m)) / F.lit(sd)).alias(f"z_{f}"))
     return filled.select(*keep, *cols)
 
 
