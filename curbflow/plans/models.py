@@ -285,8 +285,8 @@ def feature_attribution(spark: SparkSession, data_dir: str, permutations: int =
     b_rows = _explain_rows(b_table.filter(F.col("split") == "test").select("features"))
     b_coal = coalitions(b_rows, _baseline(b_table.filter(F.col("split") == "train"), len(encoding.FEATURES_B)),
                         len(encoding.FEATURES_B), permutations).checkpoint(eager=True)
-    b_pred = models.positive_probability(b_model, b_coal, "prediction")
-    b_imp = mean_abs_shapley(b_pred, encoding.FEATURES_B).withColumn("model", F.lit("B"))
+    b_pred = models.positive_probability(b_model, b_coal, "_proba")
+    b_imp = mean_abs_shapley(b_pred, encoding.FEATURES_B, pred="_proba").withColumn("model", F.lit("B"))
     return a_imp.unionByName(b_imp).select("model", "feature", "mean_abs_shap")
 
 
