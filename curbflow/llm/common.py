@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from curbflow.session import ship_package
 from curbflow.sources.tables import table_path
@@ -22,12 +24,10 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def map_rows(df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch | dict]], schema: str) -> DataFrame:
+def map_rows(df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch | dict]], schema: str | StructType) -> DataFrame:
     """Apply ``function`` to each Arrow batch; it yields batches, or dicts of column lists, of ``schema``."""
     ship_package(df.sparkSession)
-    fields = df.sparkSession.createDataFrame([], schema).schema
-    from pyspark.sql.pandas.types import to_arrow_schema
-
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
