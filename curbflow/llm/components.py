@@ -1,0 +1,30 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from curbflow.session import ensure_checkpoint_dir
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for the nodes of ``links`` (a, b); a component is named by its smallest node.
+
+    Each round hangs every node's larger neighbours, then its smaller ones, on the smallest node
+    near it, until only stars are left; the number of rounds grows with the logarithm of the size.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    stars = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before = None
+    while True:
+        state = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(stars.select("b", "b").distinct())
+        before = state
+        both = stars.union(stars.select("b", "a"))
+        nearest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
+        larger = both.join(nearest, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+        lowest = larger.groupBy("a").agg(F.min("b").alias("root"))
+        smaller = larger.join(lowest, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).where("a <> b")
+        stars = smaller.union(lowest).distinct().checkpoint()
