@@ -15,8 +15,6 @@ from curbflow.functions.numeric import round_half_even
 DAMPING = 0.85
 MAX_ROUNDS = 100
 TOLERANCE = 1e-6
-# rank tables up to this many nodes (counted before the loop) are broadcast into the edge join
-BROADCAST_NODES = 2_000_000
 
 
 def spillover_edges(pairs: DataFrame, stress: DataFrame, stress_col: str = "stress") -> DataFrame:
@@ -62,18 +60,16 @@ def pagerank(nodes: DataFrame, edges: DataFrame, node_col: str = "id", damping:
                         F.lit(1.0 / n_nodes).alias("pr")).checkpoint(eager=True)
     dangling_mass = rank.agg(F.sum(F.when(F.col("dangling"), F.col("pr")).otherwise(0.0))).first()[0] or 0.0
     rounds = fixed_rounds if fixed_rounds is not None else max_rounds
-    small = n_nodes <= BROADCAST_NODES
     for r in range(rounds):
         src = rank.select(F.col("node").alias("source"), "pr")
         contrib = (
-            trans.join(F.broadcast(src) if small else src, "source")
+            trans.join(src, "source")
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("pr") * F.col("p")).alias("_c"))
         )
         prev = rank.select("node", "dangling", F.col("pr").alias("_old"))
         new_rank = (
-            (F.broadcast(prev) if small else prev)
-            .join(contrib, "node", "left")
+            prev.join(contrib, "node", "left")
             .select(
                 "node", "dangling", "_old",
                 (F.lit(damping) * (F.coalesce(F.col("_c"), F.lit(0.0)) + F.lit(dangling_mass / n_nodes))

@@ -1,10 +1,8 @@
 """Stage 6a learned score: an isolation forest (Liu, Ting and Zhou 2008) fitted and applied with Spark.
 
-Fitting. Every tree is grown on 256 rows drawn without replacement. Rows get a seeded hash per
-(ticket, copy); a uniform pool of about 4 x trees x 256 rows is kept with one hash threshold, then
-each tree takes the 256 pool rows with the smallest tree-specific hash. The candidate pairs are
-thinned with a threshold first, so only about 4 x 256 pairs per tree reach the per-tree ranking;
-if a tree ever gets too few candidates the thinning is redone without a threshold, so the draw is
+Fitting. Every tree is grown on 256 rows drawn without replacement from all rows. A seeded hash of
+tree, ticket and copy decides which rows a tree considers, about 4 x 256 of them, and the 256 with the
+smallest hash are taken. If a tree gets too few candidates, all rows are considered, so the draw is
 exact. Trees are grown by a grouped pandas function, one group of 256 rows per tree.
 
 Scoring. The forest (200 trees of at most 511 nodes) is small and bounded by its parameters, so it
@@ -27,8 +25,7 @@ from curbflow.session import group_parallelism, ship_package
 N_TREES = 200
 SAMPLE_SIZE = 256
 SEED = 42
-POOL_FACTOR = 4
-BROADCAST_VECTORS = 2_000_000
+CANDIDATE_FACTOR = 4
 
 
 def average_path(n: float) -> float:
@@ -109,13 +106,6 @@ def fit(features: DataFrame, columns: list[str], key: str = "violation_id", n_tr
     rows = features.select(key, *columns).withColumn("_copy", F.row_number().over(copies.orderBy(F.lit(1))))
     n = rows.count()
     psi = min(sample_size, n)
-    pool_frac = min(1.0, POOL_FACTOR * n_trees * sample_size / max(n, 1))
-    u0 = (F.xxhash64(F.lit(seed), F.col(key), F.col("_copy")).bitwiseAND(F.lit((1 << 52) - 1))
-          / F.lit(float(1 << 52)))
-    pool = rows.filter(u0 < pool_frac).checkpoint(eager=True)
-    pool_n = pool.count()
-    psi = min(psi, pool_n)
-
     def candidates(tau: float) -> DataFrame:
         trees = F.sequence(F.lit(0), F.lit(n_trees - 1))
         ut = F.transform(trees, lambda t: F.struct(
@@ -123,10 +113,10 @@ def fit(features: DataFrame, columns: list[str], key: str = "violation_id", n_tr
             (F.xxhash64(F.lit(seed + 1), t, F.col(key), F.col("_copy")).bitwiseAND(F.lit((1 << 52) - 1))
              / F.lit(float(1 << 52))).alias("u")))
         kept = F.filter(ut, lambda s: s["u"] < F.lit(tau)) if tau < 1.0 else ut
-        return pool.select(*columns, key, "_copy", F.explode(kept).alias("_t")).select(
+        return rows.select(*columns, key, "_copy", F.explode(kept).alias("_t")).select(
             F.col("_t.tree").alias("tree"), F.col("_t.u").alias("u"), key, "_copy", *columns)
 
-    tau = min(1.0, POOL_FACTOR * psi / max(pool_n, 1))
+    tau = min(1.0, CANDIDATE_FACTOR * psi / max(n, 1))
     cand = candidates(tau)
     short = cand.groupBy("tree").count().filter(F.col("count") >= psi).count() < n_trees
     if short and tau < 1.0:
@@ -177,8 +167,5 @@ def anomaly_scores(features: DataFrame, columns: list[str], key: str = "violatio
     vectors = features.select(*renamed).distinct()
     vcols = [f"_v{i}" for i in range(len(columns))]
     scored_vectors = score_vectors(vectors, vcols, trees)
-    # the distinct-vector table is broadcast only when its size has been counted below the bound
-    n_vectors = vectors.count()
-    side = F.broadcast(scored_vectors) if n_vectors <= BROADCAST_VECTORS else scored_vectors
     cond = [F.col(c).eqNullSafe(F.col(v)) for c, v in zip(columns, vcols)]
-    return features.join(side, cond, "left").select(key, "anomaly_score")
+    return features.join(scored_vectors, cond, "left").select(key, "anomaly_score")

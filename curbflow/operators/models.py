@@ -3,8 +3,8 @@
 Model A forecasts hourly ticket counts with Poisson-loss gradient boosting. Spark's GBT has only
 squared and absolute loss, so the boosting loop is written here over Spark ML's
 ``DecisionTreeRegressor``: each round fits a tree to the Newton step of the Poisson deviance with
-log link (target (y - mu) / mu, weight mu), so a leaf's value is sum(y - mu) / sum(mu) (Friedman
-2001). The margin is kept as a column of a cached table and updated in place each round; lineage
+log link and a damped curvature h = mu * exp(0.7) (target (y - mu) / h, weight h), so a leaf's value
+is sum(y - mu) / sum(h) (Friedman 2001). The margin is kept as a column of a cached table and updated in place each round; lineage
 is cut with ``checkpoint`` every few rounds. Validation error stops the loop after ``patience``
 rounds without improvement, and the model keeps the rounds up to the best one.
 
@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 MAX_ROUNDS = 400
 PATIENCE = 50
 TRIAL_PATIENCE = 30
-DEFAULT_A = {"learning_rate": 0.3, "max_depth": 6, "min_rows": 20, "row_fraction": 0.8, "feature_fraction": 1.0}
+DEFAULT_A = {"learning_rate": 0.6, "max_depth": 6, "min_rows": 20, "row_fraction": 0.8, "feature_fraction": 1.0}
 DEFAULT_B = {"learning_rate": 0.1, "max_depth": 5, "min_rows": 50, "row_fraction": 0.8, "feature_fraction": 1.0}
-STEP_CLIP = 5.0
+STEP_DAMPING = math.exp(0.7)  # the curvature is taken as if the margin were 0.7 higher, which keeps steps stable
 MIN_REL_IMPROVEMENT = 1e-3  # smaller relative gains in validation error do not reset the patience count
 
 
@@ -92,8 +92,7 @@ def fit_poisson_boosting(data: DataFrame, label: str = "count", is_valid: str =
         if p.get("row_fraction", 1.0) < 1.0:
             fit_rows = fit_rows.sample(fraction=float(p["row_fraction"]), seed=seed + r)
         fit_rows = fit_rows.select(
-            vector, F.least(F.greatest((F.col("_y") - mu) / mu, F.lit(-STEP_CLIP)), F.lit(STEP_CLIP)).alias("_z"),
-            mu.alias("_w"))
+            vector, ((F.col("_y") - mu) / (mu * STEP_DAMPING)).alias("_z"), (mu * STEP_DAMPING).alias("_w"))
         dt = DecisionTreeRegressor(featuresCol=vector, labelCol="_z", weightCol="_w", predictionCol="_step",
                                    maxDepth=int(p["max_depth"]), minInstancesPerNode=int(p["min_rows"]),
                                    maxBins=32, seed=seed + r)

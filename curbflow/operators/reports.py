@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions.timeparse import utc_date
@@ -30,7 +30,7 @@ def cis_day_hour_pivot(scored: DataFrame) -> DataFrame:
         "day_of_week",
         days[F.col("day_of_week")].cast("int").alias("day_order"),
         *[F.col(str(h)).alias(f"h{h:02d}") for h in range(24)],
-    )
+    ).orderBy("day_order")
 
 
 def score_histogram(df: DataFrame, column: str = "cis", bins: int = 60) -> DataFrame:
@@ -84,11 +84,12 @@ def record_slice(scored: DataFrame, vehicles=None, hours=(0, 23), day_type: str
 def seeded_sample(df: DataFrame, n: int = 8000, seed: int = 42, key: str = "violation_id") -> DataFrame:
     """Exactly min(n, rows) rows, uniform without replacement, fixed by the seed and the rows.
 
-    Rows are ordered by a seeded hash of the key and the first n are kept: a distributed top-n
-    (per-partition heaps), so the choice does not depend on partitioning.
+    Rows are ordered by a seeded hash of the key and the number of the copy, and the first n are kept:
+    a distributed top-n (per-partition heaps), so the choice does not depend on partitioning and
+    copies of a row are drawn independently.
     """
-    h = F.xxhash64(F.lit(seed), F.col(key))
-    return df.withColumn("_h", h).orderBy("_h", key).limit(n).drop("_h")
+    copy = F.row_number().over(Window.partitionBy(key).orderBy(F.lit(1)))
+    return df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key), copy)).orderBy("_h", key).limit(n).drop("_h")
 
 
 def dataset_profile(scored: DataFrame) -> DataFrame:

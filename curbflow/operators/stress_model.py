@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.operators.timeseries import normalized_series
+from curbflow.operators.timeseries import normalized_series, smoothed_stress
 from curbflow.session import group_parallelism, ship_package
 
 HIDDEN = 16
@@ -25,7 +25,6 @@ EPOCHS = 15
 LEARNING_RATE = 5e-3
 MAX_BATCH = 64
 MIN_GRU_POINTS = WINDOW + 2
-ALPHA = 0.3
 
 
 def _sigmoid(a):
@@ -131,24 +130,14 @@ def train(series: np.ndarray, seed: int, epochs: int = EPOCHS, lr: float = LEARN
     return p
 
 
-def exp_smooth(series: np.ndarray, alpha: float = ALPHA) -> float:
-    s = series[0]
-    for val in series[1:]:
-        s = alpha * val + (1 - alpha) * s
-    return float(np.clip(s, 0.0, 1.0))
-
-
 def key_seed(key: str) -> int:
     return zlib.crc32(key.encode("utf-8"))
 
 
 def forecast_series(key: str, series: np.ndarray) -> float:
-    """Next-value forecast: the GRU for series of at least 10 points, exponential smoothing otherwise."""
-    if len(series) >= MIN_GRU_POINTS:
-        p = train(series, key_seed(key))
-        y, _ = forward(p, series[-WINDOW:].astype(np.float32).astype(np.float64)[None, :])
-        return float(np.clip(y[0], 0.0, 1.0))
-    return exp_smooth(series) if len(series) else 0.0
+    """Next-value forecast of the recurrent network trained on a series of at least MIN_GRU_POINTS points."""
+    y, _ = forward(train(series, key_seed(key)), series[-WINDOW:].astype(np.float32).astype(np.float64)[None, :])
+    return float(np.clip(y[0], 0.0, 1.0))
 
 
 FORECAST_SCHEMA = "junction_name string, predicted_stress_next_h double"
@@ -162,10 +151,16 @@ def _forecast_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def stress_forecast(hourly: DataFrame) -> DataFrame:
-    """(junction_name, predicted_stress_next_h) for every named junction with a timed ticket."""
+    """(junction_name, predicted_stress_next_h) for every named junction with a timed ticket.
+
+    Series too short for the network take their exponentially smoothed value.
+    """
     ship_package(hourly.sparkSession)
-    series = normalized_series(hourly).select("junction_name", "hour_bucket", F.col("x").cast("double"))
+    short = smoothed_stress(hourly).filter(F.col("data_hours") < MIN_GRU_POINTS)
+    series = normalized_series(hourly).filter(F.col("n") >= MIN_GRU_POINTS).select(
+        "junction_name", "hour_bucket", F.col("x").cast("double"))
     # an explicit repartition by key keeps one junction per group spread over all cores; adaptive
     # execution would otherwise coalesce this small shuffle into a single task
     series = series.repartition(group_parallelism(hourly.sparkSession), "junction_name")
-    return series.groupBy("junction_name").applyInPandas(_forecast_group, FORECAST_SCHEMA)
+    learned = series.groupBy("junction_name").applyInPandas(_forecast_group, FORECAST_SCHEMA)
+    return learned.union(short.select("junction_name", "smoothed_stress"))

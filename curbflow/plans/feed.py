@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbflow.operators.feed import CURRENT_COLUMNS, upsert
 from curbflow.plans.common import output_dir
@@ -14,9 +16,20 @@ from curbflow.streaming import feed_streams
 
 
 def feed_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the feed to the export and overwrite the current-ticket table (one row per ticket)."""
-    current = upsert(read_violations(spark, data_dir), read_feed(spark, data_dir))
+    """Apply the export and the feed to the current-ticket table and overwrite it (one row per ticket).
+
+    The table in ``out_dir`` may hold tickets of earlier runs; an older message never replaces them.
+    """
     path = output_dir(spark, "current_tickets", out_dir)
+    current = upsert(read_violations(spark, data_dir), read_feed(spark, data_dir))
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:  # the first run
+        stored = None
+    if stored is not None:
+        # stored away from the table first, because that is overwritten
+        current = upsert(current, stored).withColumn(
+            "source", F.when(F.col("received_at").isNull(), "export").otherwise("feed")).checkpoint()
     write_parquet(current, path)
     return spark.read.parquet(path).select(*CURRENT_COLUMNS)
 

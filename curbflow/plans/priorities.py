@@ -65,7 +65,7 @@ def routed_priorities(spark: SparkSession, data_dir: str, out_dir: str | None =
     pri, _, routes = _tour_and_routes(spark, data_dir)
     table = planning.routed_priorities(pri, routes).checkpoint(eager=True)
     write_csv_report(table, output_dir(spark, "enforcement_priorities", out_dir), ["rank"])
-    return table.select("junction_name", "rank", "priority_score", "patrol_stop", "officer_assigned", "route_km")
+    return table.select("junction_name", "rank", "priority_score", "patrol_stop", "officer_assigned", "route_km").orderBy("rank")
 
 
 def priority_components(spark: SparkSession, data_dir: str) -> DataFrame:

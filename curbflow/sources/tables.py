@@ -85,9 +85,12 @@ def read_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_violations_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The ticket export as CSV with a header; quoted fields may hold commas."""
-    df = (
-        spark.read.option("header", True).option("escape", '"').option("multiLine", False)
-        .option("mode", "PERMISSIVE").schema(VIOLATIONS_SCHEMA).csv(path)
-    )
-    return conform(df, VIOLATIONS_SCHEMA, "violations csv")
+    """The ticket export as CSV with a header; columns are found by name and may come in any order.
+
+    Quoted fields may hold commas. A value that doesn't fit its column's type becomes null.
+    """
+    df = spark.read.option("header", True).option("escape", '"').csv(path)
+    missing = [name for name in RAW_COLUMNS if name not in df.columns]
+    if missing:
+        raise MissingColumnError(f"violations csv lacks declared column(s): {', '.join(missing)}")
+    return df.select(*[df[f.name].try_cast(f.dataType).alias(f.name) for f in VIOLATION_FIELDS])

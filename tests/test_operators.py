@@ -2,15 +2,15 @@
 
 import math
 import random
+from datetime import datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from curbflow.operators import economics, features, graph, metrics, planning, ranking, spatial, timeseries
+from curbflow.operators import economics, features, graph, metrics, planning, ranking, reports, spatial, timeseries
 from curbflow.operators.feed import latest_status, upsert
-from curbflow.operators.stress_model import exp_smooth
 
 
 def test_smoothing_known_answer(spark):
@@ -19,7 +19,6 @@ def test_smoothing_known_answer(spark):
     ).withColumn("hour_bucket", F.timestamp_seconds(F.col("h") * 3600))
     got = timeseries.smoothed_stress(hourly).first()
     assert got["smoothed_stress"] == pytest.approx(0.67, abs=1e-4)  # 1.0, 0.5, 0.25 smoothed with 0.3
-    assert exp_smooth(np.array([1.0, 0.5, 0.25])) == pytest.approx(0.67)
 
 
 def test_stress_tiers_are_right_closed(spark):
@@ -77,24 +76,66 @@ def test_pagerank_sums_to_one_and_matches_power_iteration(spark):
     assert pr["D"] == pytest.approx(min(pr.values()))
 
 
-def test_patrol_tour_is_a_permutation_no_longer_than_greedy():
+def test_patrol_tour_follows_its_rule(spark):
+    """Nearest zone first, then reversals by the length of the whole path, tried one after the other."""
     rng = random.Random(3)
-    lat = [12.9 + rng.random() * 0.1 for _ in range(15)]
-    lon = [77.5 + rng.random() * 0.1 for _ in range(15)]
-    order = planning.plan_tour(lat, lon)
-    assert sorted(order) == list(range(15)) and order[0] == 0
-
-    def length(o):
-        return sum(planning._haversine(lat[a], lon[a], lat[b], lon[b]) for a, b in zip(o, o[1:]))
-
-    greedy = [0]
-    rest = list(range(1, 15))
-    while rest:
-        nxt = min(rest, key=lambda i: planning._haversine(lat[greedy[-1]], lon[greedy[-1]], lat[i], lon[i]))
-        greedy.append(nxt)
-        rest.remove(nxt)
-    assert length(order) <= length(greedy) + 1e-12
-    assert order[-1] == greedy[-1]
+    for n in (1, 2, 3, 9, 15):
+        points = [(rng.random(), rng.random()) for _ in range(n)]
+        km = np.array([[math.dist(a, b) for b in points] for a in points])
+        path = [0]
+        while len(path) < n:
+            path.append(min(set(range(n)) - set(path), key=lambda z: (km[path[-1], z], z)))
+        length = lambda p: km[p[:-1], p[1:]].sum()
+        changed = True
+        while changed:
+            changed = False
+            for i in range(1, n - 2):
+                for j in range(i + 2, n):
+                    other = np.r_[path[:i], path[i:j][::-1], path[j:]].astype(int).tolist()
+                    if length(other) < length(path) - 1e-12:
+                        path, changed = other, True
+        assert planning.plan_tour(km) == path
+
+
+def test_patrol_tours_stay_in_their_territory(spark):
+    zones = spark.createDataFrame([(f"Z{i}", i, "NS"[i % 2], 12.9 + i / 100, 77.5) for i in range(1, 10)],
+                                  "junction_name string, rank int, area string, lat double, lon double")
+    top = planning.top_zones(zones, 3, "area")
+    assert sorted((r["territory"], r["rank"]) for r in top.collect()) == [("N", 2), ("N", 4), ("N", 6), ("S", 1), ("S", 3), ("S", 5)]
+    tours = planning.patrol_tours(top).orderBy("territory", "position").collect()
+    assert [r["junction_name"] for r in tours] == ["Z2", "Z4", "Z6", "Z1", "Z3", "Z5"]
+    assert tours[0]["leg_km"] == 0 and tours[1]["leg_km"] == pytest.approx(2.2239, abs=1e-3)
+
+
+def test_sample_draws_copies_independently(spark):
+    rows = spark.range(400).selectExpr("id % 200 as violation_id")
+    drawn = reports.seeded_sample(rows, 200).groupBy("violation_id").count().collect()
+    assert sum(r["count"] for r in drawn) == 200 and {r["count"] for r in drawn} == {1, 2}
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    from curbflow.sources.tables import RAW_COLUMNS, MissingColumnError, read_violations_csv
+
+    values = {c: "" for c in RAW_COLUMNS} | {"violation_id": "7", "police_station": "North PS", "latitude": "12.5", "hour_ist": "x", "extra": "1"}
+    names = sorted(values)
+    (tmp_path / "tickets.csv").write_text(",".join(names) + "\n" + ",".join(values[n] for n in names) + "\n")
+    row = read_violations_csv(spark, str(tmp_path / "tickets.csv")).first()
+    assert (row["violation_id"], row["police_station"], row["latitude"], row["hour_ist"]) == (7, "North PS", 12.5, None)
+    (tmp_path / "short.csv").write_text("violation_id\n7\n")
+    with pytest.raises(MissingColumnError):
+        read_violations_csv(spark, str(tmp_path / "short.csv"))
+
+
+def test_older_messages_do_not_replace_newer_versions(spark):
+    from curbflow.operators.feed import CURRENT_COLUMNS
+    from curbflow.sources.tables import FEED_SCHEMA, VIOLATIONS_SCHEMA
+
+    ticket = lambda i, when, kind: {"violation_id": i, "vehicle_type": kind, "received_at": when and datetime(2024, 5, when)}
+    feed = lambda *rows: spark.createDataFrame([{f: r.get(f) for f in FEED_SCHEMA.names} for r in rows], FEED_SCHEMA)
+    export = spark.createDataFrame([{f: ticket(i, None, "CAR").get(f) for f in VIOLATIONS_SCHEMA.names} for i in (1, 2)], VIOLATIONS_SCHEMA)
+    newer, older = ticket(1, 9, "VAN"), ticket(1, 3, "JEEP")
+    show = lambda df: sorted((r["violation_id"], r["vehicle_type"], r["source"]) for r in df.select(*CURRENT_COLUMNS).collect())
+    assert show(upsert(upsert(export, feed(newer)), feed(older))) == show(upsert(export, feed(older, newer))) == [(1, "VAN", "feed"), (2, "CAR", "export")]
 
 
 def test_officer_chunks_four_stops_three_officers(spark):
