@@ -41,7 +41,7 @@ def _letter_vectors() -> np.ndarray:
 
 def profiles(texts: list[str], block: int = 64) -> np.ndarray:
     """The unit-length profile of each whole text; a text without letters has the zero vector."""
-    lowered = [t.lower() + "  " for t in texts]
+    lowered = [f" {t.lower()} " for t in texts]
     letters = _letter_numbers()[np.frombuffer("".join(lowered).encode("utf-32-le"), "<u4")]
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in lowered])
     a, b, c = letters[:-2], letters[1:-1], letters[2:]
