@@ -3,10 +3,12 @@
 Two sets can only be similar enough if they share a shingle among the first few of each, in an order
 common to all sets. Shingles that many documents share come last in that order, so few documents
 meet by chance. Documents whose sets have equal size and equal first shingles form one group. Pairs
-of groups that share enough first shingles are expanded to their members, and whole sets are compared.
+of groups that share enough first shingles are kept as candidates.
 
-A shingle or group that very many sets share is not paired up. Its sets are compared in blocks, and
-each comparison of two blocks returns a spanning forest of its links instead of all of them.
+Candidates that hang together are expanded to their members and compared in one place, where each
+whole set is sent once. Groups that share a shingle with very many others are not paired up but
+compared as a list. Long lists are compared in blocks. A comparison returns a spanning forest of the
+links it finds, not all of them.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,9 +28,10 @@ from curbflow.llm.components import connected_components
 from curbflow.llm.shingles import mixed, shingle_sets
 from curbflow.session import ensure_checkpoint_dir, ship_package
 
-LONG_LIST = 48  # sets that share a shingle or group are paired one by one up to so many
+LONG_LIST = 48  # groups that share a shingle are paired one by one up to so many; more are compared as a list
 BLOCK = 400
 COUNTED_TOGETHER = 3_000_000  # shingles among which repeated ones are counted
+FILTER_BITS = 2 ** 23
 FREQUENT_SHARE = 1 / 4000  # of the documents; so at most 4000 times a mean set's size are frequent
 
 
@@ -101,26 +104,27 @@ def first_shingles(docs: DataFrame, words: int, percent: int, frequent: np.ndarr
 
 
 def _meetings(groups: DataFrame, percent: int) -> DataFrame:
-    """Groups that share a first shingle: as pairs (a, b), or for long lists as (a, list, block)."""
-    schema = StructType.fromDDL("a long, size_a long, b long, size_b long, list long, block long")
+    """Pairs (a, b) of groups that share a first shingle, once for each shingle.
+
+    The groups on a long list are not paired; each is returned with the shingle as b and null sizes.
+    """
+    schema = StructType.fromDDL("a long, size_a long, b long, size_b long")
     arrow = to_arrow_schema(schema)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros((3, 0), np.int64)
-        long_list, listed = None, 0
+        long_list = None
 
-        def listing(rows: np.ndarray, before: int) -> pa.RecordBatch:
+        def listing(rows: np.ndarray) -> pa.RecordBatch:
             none = pa.nulls(rows.shape[1], pa.int64())
-            return pa.RecordBatch.from_arrays([pa.array(rows[1]), pa.array(rows[2]), none, none, pa.array(rows[0]),
-                                               pa.array((before + np.arange(rows.shape[1])) // BLOCK)], schema=arrow)
+            return pa.RecordBatch.from_arrays([pa.array(rows[1]), none, pa.array(rows[0]), none], schema=arrow)
 
         def pairs(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
             shingle, group, size = rows
             begin = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]]) if len(shingle) else np.zeros(0, int)
             lengths = np.repeat(np.diff(np.r_[begin, len(shingle)]), np.diff(np.r_[begin, len(shingle)]))
-            if (lengths > LONG_LIST).any():
-                for at in begin[lengths[begin] > LONG_LIST]:
-                    yield listing(rows[:, at:at + lengths[at]], 0)
+            for at in begin[lengths[begin] > LONG_LIST] if len(begin) else ():
+                yield listing(rows[:, at:at + lengths[at]])
             keep = (lengths > 1) & (lengths <= LONG_LIST)
             shingle, group, size = rows[:, keep]
             for shift in range(1, LONG_LIST):
@@ -129,16 +133,13 @@ def _meetings(groups: DataFrame, percent: int) -> DataFrame:
                     return
                 small, large = np.minimum(size[near], size[near + shift]), np.maximum(size[near], size[near + shift])
                 near = near[100 * small >= percent * large]
-                none = pa.nulls(len(near), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (group[near], size[near], group[near + shift], size[near + shift])] + [none, none], schema=arrow)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (group[near], size[near], group[near + shift], size[near + shift])], schema=arrow)
 
         for batch in batches:
             rows = np.concatenate([held, np.array([c.to_numpy() for c in batch.columns])], axis=1)
             if long_list is not None:
                 more = int(np.searchsorted(rows[0], long_list, side="right"))
-                if more:
-                    yield listing(rows[:, :more], listed)
-                listed += more
+                yield listing(rows[:, :more])
                 rows = rows[:, more:]
             if not rows.shape[1]:
                 held = rows
@@ -147,8 +148,8 @@ def _meetings(groups: DataFrame, percent: int) -> DataFrame:
             yield from pairs(rows[:, :last])
             held, long_list = rows[:, last:], None
             if held.shape[1] > LONG_LIST:
-                long_list, listed = held[0, 0], held.shape[1]
-                yield listing(held, 0)
+                long_list = held[0, 0]
+                yield listing(held)
                 held = held[:, :0]
         yield from pairs(held)
 
@@ -184,12 +185,35 @@ def _forest(sets: list[np.ndarray], percent: int) -> np.ndarray:
         root = lower
 
 
-def _in_blocks(listed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect the similar sets of each list. ``listed`` holds list, block and set_id."""
-    blocks = listed.groupBy("list").agg(F.max("block").alias("last"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), "last"))
-    pairs = (listed.join(blocks, "list").select("list", "set_id", "block", other.alias("other"))
-             .select("list", "set_id", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
+def _whole_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """set_id and shingles of the documents in ``wanted`` (doc_id), and of a few others.
+
+    A bit array of fixed size tells the tasks which documents may be wanted.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    words_of_bits = (wanted.select(place.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word"))
+                     .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toPandas())
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[words_of_bits["word"].to_numpy(np.int64)] = words_of_bits["bits"].to_numpy(np.int64)
+
+    def read(batch: pa.RecordBatch):
+        at = batch.column("place").to_numpy()
+        batch = batch.filter(pa.array((bits[at // 64] >> (at % 64) & 1).astype(bool)))
+        texts = [t or "" for t in batch.column("text").to_pylist()]
+        for part in text_slices(texts):
+            sets = shingle_sets(texts[part], words)
+            # Half of each hash is enough to tell the shingles of two sets apart.
+            yield {"set_id": [_set_id(s) for s in sets], "shingles": [np.sort((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets]}
+
+    return map_rows(docs.select("text", place.alias("place")), read, "set_id long, shingles binary")
+
+
+def _links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect the similar sets of each list of candidates (list, size, set_id)."""
+    blocks = F.floor(F.col("size") / BLOCK) + 1
+    placed = candidates.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks"))).join(sets, "set_id")
+    pairs = (placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("list", "set_id", "shingles", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("set_id")
@@ -197,7 +221,7 @@ def _in_blocks(listed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         root = _forest([np.frombuffer(s, np.uint32) for s in rows["shingles"]], percent)
         return pd.DataFrame({"a": ids, "b": ids[root]})[root != np.arange(len(root))]
 
-    return pairs.join(sets.select("set_id", "shingles"), "set_id").groupBy("list", "i", "j").applyInPandas(link, "a long, b long")
+    return pairs.groupBy("list", "i", "j").applyInPandas(link, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -213,48 +237,22 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     described = first_shingles(docs, words, percent, frequent_shingles(docs, words)).checkpoint()
     filled = described.where("n_shingles > 0")
     groups = filled.groupBy("group_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("first").alias("first"))
+    # Of two similar sets, the common shingles that are not among the first ones of one are at most the rest of that set.
+    rest = lambda size: F.floor(F.col(size) * percent / 100)
+    needed = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent) - 1e-9) - F.greatest(rest("size_a"), rest("size_b"))
     met = _meetings(groups, percent).checkpoint()
-
-    # Of similar sets, the common shingles that are not among the first ones of one set are at most the rest of that set.
-    rest = lambda size: F.floor(size * percent / 100 - 1e-9)
-    needed = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent) - 1e-9)
-    pairs = (met.where("list is null").groupBy("a", "b", "size_a", "size_b").count()
-             .where(F.col("count") >= needed - F.greatest(rest(F.col("size_a")), rest(F.col("size_b"))) - 1).select("a", "b"))
-    listed = met.where("list is not null").select("list", "block", F.col("a").alias("group_id"))
-
-    members = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("group_id").alias("group_id"))
-    in_group = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("group_id")).union(listed.select("group_id")).union(in_group.select("group_id")).distinct()
-    members = members.join(wanted, "group_id").checkpoint()
-
-    def whole_sets(batch: pa.RecordBatch):
-        texts = batch.column("text").to_pylist()
-        for part in text_slices(texts):
-            sets = shingle_sets(texts[part], words)
-            same = [k for k, (s, i) in enumerate(zip(sets, batch.column("set_id").to_pylist()[part], strict=True)) if _set_id(s) == i]
-            rows = batch.slice(part.start, part.stop - part.start).take(pa.array(same, pa.int64()))
-            # Half of each hash is enough to tell the shingles of two sets apart.
-            yield {"set_id": rows.column("set_id").to_pylist(), "group_id": rows.column("group_id").to_pylist(),
-                   "shingles": [np.sort((sets[k] >> np.uint64(32)).astype(np.uint32)).tobytes() for k in same]}
-
-    sets = map_rows(docs.where(F.col("text").isNotNull()).join(members, "doc_id"), whole_sets, "set_id long, group_id long, shingles binary").checkpoint()
-
-    @F.pandas_udf("boolean")
-    def linked(a: pd.Series, b: pd.Series) -> pd.Series:
-        unpacked = [(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) for x, y in zip(a, b, strict=True)]
-        return pd.Series([_similar(len(x) + len(y) - len(np.union1d(x, y)), len(x), len(y), percent) for x, y in unpacked], dtype=bool)
-
-    small = in_group.where(F.col("sets") <= LONG_LIST).select(F.col("group_id").alias("a"), F.col("group_id").alias("b"))
-    left, right = (sets.select(F.col("group_id").alias(k), F.col("set_id").alias(f"set_{k}"), F.col("shingles").alias(f"shingles_{k}")) for k in "ab")
-    compared = pairs.union(small).join(left, "a").join(right, "b").where("a <> b or set_a < set_b")
-    large = in_group.where(F.col("sets") > LONG_LIST)
-    place = F.row_number().over(Window.partitionBy("group_id").orderBy("set_id"))
-    in_large = members.join(large, "group_id").select(F.col("group_id").alias("list"), F.floor(place / BLOCK).alias("block"), "set_id")
-    in_lists = listed.join(members, "group_id").select("list", "block", "set_id")
-    links = (compared.where(linked("shingles_a", "shingles_b")).select(F.col("set_a").alias("a"), F.col("set_b").alias("b"))
-             .union(_in_blocks(in_lists.union(in_large), sets, percent)))
-
-    first_ids = members.select("set_id", F.col("doc_id").alias("node"))
+    pairs = met.where("size_a is not null").groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared"))
+    together = connected_components(pairs.where(F.col("shared") >= needed).select("a", "b"))
+
+    members = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("group_id").alias("node"))
+    listed = members.join(met.where("size_a is null").select(F.col("a").alias("node"), F.col("b").alias("list")), "node")
+    members = members.join(together, "node", "left").select("set_id", "doc_id", F.coalesce("component", "node").alias("list"))
+    members = members.union(listed.select("set_id", "doc_id", "list"))
+    lists = members.groupBy("list").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = members.join(lists, "list").checkpoint()
+    links = _links(members.select("list", "size", "set_id"), _whole_sets(docs, members, words), percent)
+
+    first_ids = members.select("set_id", F.col("doc_id").alias("node")).distinct()
     named = (links.join(first_ids.withColumnRenamed("set_id", "a"), "a").withColumnRenamed("node", "first")
              .join(first_ids.withColumnRenamed("set_id", "b"), "b").select(F.col("first").alias("a"), F.col("node").alias("b")))
     components = connected_components(named)
