@@ -30,60 +30,65 @@ from curbflow.session import ensure_checkpoint_dir, ship_package
 
 LONG_LIST = 48  # groups that share a shingle are paired one by one up to so many; more are compared as a list
 BLOCK = 400
-COUNTED_TOGETHER = 3_000_000  # shingles among which repeated ones are counted
+COUNTED_TOGETHER = 3_000_000  # shingles added to the counters at a time
+COUNTERS = 2 ** 22
+SLICES = 16
 FILTER_BITS = 2 ** 23
-FREQUENT_SHARE = 1 / 4000  # of the documents; so at most 4000 times a mean set's size are frequent
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(COUNTERS - 1)).astype(np.int64)
 
 
 def _set_id(shingles: np.ndarray) -> int:
     return int(mixed(np.array([mixed(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
-def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
-    """Shingles that many documents hold, rarest first.
+def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
+    """How many documents hold the shingles that fall to each of a fixed number of counters.
 
-    Each task counts its shingles and reports those that at least three of its documents share.
+    Each task adds up its own counters; they are then added across tasks, slice by slice.
     """
     ship_package(docs.sparkSession)
-    schema = StructType.fromDDL("shingle long, documents long, seen long")
+    schema = StructType.fromDDL("slice int, counts binary")
     arrow = to_arrow_schema(schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
         waiting: list[np.ndarray] = []
-        seen = 0
-
-        def report() -> pa.RecordBatch:
-            shingles, counts = np.unique(np.concatenate(waiting), return_counts=True) if waiting else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-            shingles, counts = np.r_[np.int64(0), shingles[counts > 2].view(np.int64)], np.r_[0, counts[counts > 2]]
-            told = np.zeros(len(shingles), np.int64)
-            told[0] = seen
-            return pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(counts), pa.array(told)], schema=arrow)
-
         for batch in batches:
             texts = [t or "" for t in batch.column(0).to_pylist()]
             for part in text_slices(texts):
                 waiting += shingle_sets(texts[part], words)
-                seen += len(texts[part])
                 if sum(map(len, waiting)) > COUNTED_TOGETHER:
-                    yield report()
+                    total += np.bincount(_counter(np.concatenate(waiting)), minlength=COUNTERS)
                     waiting.clear()
-                    seen = 0
-        yield report()
+        if waiting:
+            total += np.bincount(_counter(np.concatenate(waiting)), minlength=COUNTERS)
+        for i, part in enumerate(total.reshape(SLICES, -1)):
+            if part.any():
+                yield pa.RecordBatch.from_pydict({"slice": [i], "counts": [part.astype(np.uint32).tobytes()]}, schema=arrow)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                sums[i] = sums.get(i, np.int64(0)) + np.frombuffer(counts.as_buffer(), np.uint32)
+        for i, counts in sums.items():
+            yield pa.RecordBatch.from_pydict({"slice": [i], "counts": [counts.tobytes()]}, schema=arrow)
 
-    counted = docs.select("text").mapInArrow(count, schema).groupBy("shingle").agg(F.sum("documents").alias("documents"), F.sum("seen").alias("seen")).checkpoint()
-    total = counted.agg(F.sum("seen")).first()[0] or 0
-    rows = counted.where((F.col("documents") > 0) & (F.col("documents") >= total * FREQUENT_SHARE)).toPandas().sort_values(["documents", "shingle"])
-    return rows["shingle"].to_numpy(np.int64).view(np.uint64)
+    counts = np.zeros((SLICES, COUNTERS // SLICES), np.int64)
+    for row in docs.select("text").mapInArrow(count, schema).repartition(SLICES, "slice").mapInArrow(add, schema).collect():
+        counts[row["slice"]] = np.frombuffer(row["counts"], np.int64)
+    return np.minimum(counts, 2 ** 32 - 1).astype(np.uint32).ravel()
 
 
-def first_shingles(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
+def first_shingles(docs: DataFrame, words: int, percent: int, counts: np.ndarray) -> DataFrame:
     """doc_id, n_shingles, set_id, group_id and the first shingles of each document's set.
 
     The set has another one at ``percent`` similarity only if one of these shingles is among the
-    other's, too.
+    other's, too. Shingles are ordered by their counter in ``counts``, then by value.
     """
-    by_value = np.argsort(frequent)
-    values, ranks = frequent[by_value], by_value + 1
 
     def describe(batch: pa.RecordBatch):
         doc_ids, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
@@ -91,11 +96,7 @@ def first_shingles(docs: DataFrame, words: int, percent: int, frequent: np.ndarr
             rows = []
             for shingles in shingle_sets(texts[part], words):
                 size = len(shingles)
-                rank = np.zeros(size, np.int64)
-                if len(values) and size:
-                    at = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
-                    rank = np.where(values[at] == shingles, ranks[at], 0)
-                first = shingles[np.argsort(rank, kind="stable")[:size + size * percent // -100 + 1]] if size else shingles
+                first = shingles[np.argsort(counts[_counter(shingles)], kind="stable")[:size + size * percent // -100 + 1]] if size else shingles
                 rows.append((size, _set_id(shingles), _set_id(np.r_[first, np.uint64(size)]), first.view(np.int64)))
             sizes, sets, groups, firsts = zip(*rows, strict=True)
             yield {"doc_id": doc_ids[part], "n_shingles": sizes, "set_id": sets, "group_id": groups, "first": firsts}
@@ -234,7 +235,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.coalesce("doc_id", F.lit(2 ** 63 - 1)).alias("doc_id"), "text")
-    described = first_shingles(docs, words, percent, frequent_shingles(docs, words)).checkpoint()
+    described = first_shingles(docs, words, percent, shingle_counts(docs, words)).checkpoint()
     filled = described.where("n_shingles > 0")
     groups = filled.groupBy("group_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("first").alias("first"))
     # Of two similar sets, the common shingles that are not among the first ones of one are at most the rest of that set.
