@@ -1,37 +1,33 @@
-"""Stage 4 models on Spark ML.
-
-Model A forecasts hourly ticket counts with Poisson-loss gradient boosting. Spark's GBT has only
-squared and absolute loss, so the boosting loop is written here over Spark ML's
-``DecisionTreeRegressor``: each round fits a tree to the Newton step of the Poisson deviance with
-log link and a damped curvature h = mu * exp(0.7) (target (y - mu) / h, weight h), so a leaf's value
-is sum(y - mu) / sum(h) (Friedman 2001). The margin is kept as a column of a cached table and updated in place each round; lineage
-is cut with ``checkpoint`` every few rounds. Validation error stops the loop after ``patience``
-rounds without improvement, and the model keeps the rounds up to the best one.
-
-Model B classifies whether a ticket is forwarded with Spark's ``GBTClassifier``, positive rows
-weighted by the negative/positive ratio of the training split and early-stopped on a validation
-slice of the training rows.
+"""Fitting the ticket models: many boosted-tree fits side by side, one Spark task each.
+
+Model A forecasts hourly ticket counts (Poisson loss), Model B whether a ticket is forwarded
+(logistic loss). A fit learns from at most ``FIT_ROWS`` labelled rows, a seeded uniform sample of
+them where there are more; predictions and metrics cover all rows.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+import pickle
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbflow.operators import boosted_trees
+from curbflow.operators.boosted_trees import BoostedTrees
+from curbflow.session import ship_package
+
+FIT_ROWS = 200_000
 MAX_ROUNDS = 400
 PATIENCE = 50
 TRIAL_PATIENCE = 30
-DEFAULT_A = {"learning_rate": 0.6, "max_depth": 6, "min_rows": 20, "row_fraction": 0.8, "feature_fraction": 1.0}
-DEFAULT_B = {"learning_rate": 0.1, "max_depth": 5, "min_rows": 50, "row_fraction": 0.8, "feature_fraction": 1.0}
-STEP_DAMPING = math.exp(0.7)  # the curvature is taken as if the margin were 0.7 higher, which keeps steps stable
-MIN_REL_IMPROVEMENT = 1e-3  # smaller relative gains in validation error do not reset the patience count
+DEEPEST = 16.0
+DEFAULTS = {"learning_rate": 0.1, "max_depth": 6.0, "num_leaves": 31.0, "min_rows": 20.0, "l1": 0.0, "l2": 1.0,
+            "row_fraction": 0.8, "feature_fraction": 0.9}
 
 
 def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataFrame:
@@ -40,103 +36,40 @@ def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataF
     return VectorAssembler(inputCols=features, outputCol=out, handleInvalid="keep").transform(filled)
 
 
-@dataclass
-class PoissonBoostingModel:
-    """Intercept (log of the training mean), shrinkage and the fitted trees."""
-
-    intercept: float
-    learning_rate: float
-    trees: list = field(default_factory=list)
-    features: list = field(default_factory=list)
-    history: list = field(default_factory=list)
-
-    def margin(self, df: DataFrame, vector: str = "features", out: str = "_margin", checkpoint_every: int = 25) -> DataFrame:
-        cur = df.withColumn(out, F.lit(self.intercept))
-        for i, tree in enumerate(self.trees):
-            tree = tree.copy().setFeaturesCol(vector).setPredictionCol("_step")
-            cur = tree.transform(cur).withColumn(out, F.col(out) + F.lit(self.learning_rate) * F.col("_step")).drop("_step")
-            if (i + 1) % checkpoint_every == 0:
-                cur = cur.checkpoint(eager=True)
-        return cur
-
-    def predict(self, df: DataFrame, vector: str = "features", out: str = "prediction") -> DataFrame:
-        """Expected count exp(margin), never negative."""
-        return self.margin(df, vector).withColumn(out, F.exp(F.col("_margin"))).drop("_margin")
-
-    def importances(self) -> np.ndarray:
-        """Mean over trees of Spark's per-tree normalised impurity-gain importances."""
-        if not self.trees:
-            return np.zeros(len(self.features))
-        return np.mean([t.featureImportances.toArray() for t in self.trees], axis=0)
-
-
-def fit_poisson_boosting(data: DataFrame, label: str = "count", is_valid: str = "_valid", vector: str = "features",
-                         params: dict | None = None, max_rounds: int = MAX_ROUNDS, patience: int = PATIENCE,
-                         seed: int = 42, features: list[str] | None = None, checkpoint_every: int = 10,
-                         metric: str = "mse") -> PoissonBoostingModel:
-    """Poisson boosting with early stopping on the rows where ``is_valid`` is true."""
-    p = {**DEFAULT_A, **(params or {})}
-    lr = float(p["learning_rate"])
-    y = F.col(label).cast("double")
-    train_mean = data.filter(~F.col(is_valid)).agg(F.avg(y)).first()[0] or 0.0
-    intercept = math.log(max(train_mean, 1e-6))
-    cur = data.select(vector, y.alias("_y"), F.col(is_valid).alias("_valid")).withColumn("_m", F.lit(intercept))
-    cur = cur.checkpoint(eager=True)
-    model = PoissonBoostingModel(intercept, lr, [], list(features or []))
-    if cur.filter(~F.col("_valid")).limit(1).count() == 0:
-        return model  # nothing to learn from: the model predicts the intercept
-    best, best_round, since = math.inf, 0, 0
-    mu = F.exp(F.col("_m"))
-    for r in range(max_rounds):
-        fit_rows = cur.filter(~F.col("_valid"))
-        if p.get("row_fraction", 1.0) < 1.0:
-            fit_rows = fit_rows.sample(fraction=float(p["row_fraction"]), seed=seed + r)
-        fit_rows = fit_rows.select(
-            vector, ((F.col("_y") - mu) / (mu * STEP_DAMPING)).alias("_z"), (mu * STEP_DAMPING).alias("_w"))
-        dt = DecisionTreeRegressor(featuresCol=vector, labelCol="_z", weightCol="_w", predictionCol="_step",
-                                   maxDepth=int(p["max_depth"]), minInstancesPerNode=int(p["min_rows"]),
-                                   maxBins=32, seed=seed + r)
-        tree = dt.fit(fit_rows)
-        nxt = tree.transform(cur).withColumn("_m", F.col("_m") + F.lit(lr) * F.col("_step")).drop("_step")
-        nxt = nxt.checkpoint(eager=True) if (r + 1) % checkpoint_every == 0 else nxt.cache()
-        err_expr = F.abs(F.col("_y") - F.exp(F.col("_m"))) if metric == "mae" else F.pow(F.col("_y") - F.exp(F.col("_m")), 2)
-        err = nxt.filter(F.col("_valid")).agg(F.avg(err_expr)).first()[0]
-        cur.unpersist()
-        cur = nxt
-        model.trees.append(tree)
-        model.history.append(err)
-        if err is None:
-            continue
-        if err < best * (1.0 - MIN_REL_IMPROVEMENT):
-            best, best_round, since = err, r + 1, 0
-        else:
-            since += 1
-            if since >= patience:
-                break
-    cur.unpersist()
-    model.trees = model.trees[: max(best_round, 1)]
-    return model
+def fit_side_by_side(rows: DataFrame, settings: list[dict], loss: str, patience: int = PATIENCE, refit: bool = True,
+                     fit_rows: int = FIT_ROWS) -> list[BoostedTrees]:
+    """One model per entry of ``settings``, fitted on the rows whose ``fits`` array holds its position.
 
+    ``rows`` has fits, features, label, weight and valid. The valid rows choose the number of trees;
+    with ``refit`` the model is then fitted again with that number on all its rows. An entry
+    ``rounds`` in the settings fixes the number instead. A fit without rows gives a model that
+    predicts one constant.
+    """
+    ship_package(rows.sparkSession)
+    total = rows.count()
+    sampled = rows.sample(fit_rows / total, seed=42) if total > fit_rows else rows
 
-def fit_classifier(data: DataFrame, label: str = "label", weight: str = "_weight", is_valid: str = "_valid",
-                   vector: str = "features", params: dict | None = None, max_rounds: int = MAX_ROUNDS,
-                   seed: int = 42):
-    """Weighted boosted trees (logistic loss) with Spark's validation-based early stopping."""
-    p = {**DEFAULT_B, **(params or {})}
-    ff = float(p.get("feature_fraction", 1.0))
-    gbt = GBTClassifier(featuresCol=vector, labelCol=label, weightCol=weight, validationIndicatorCol=is_valid,
-                        maxIter=max_rounds, stepSize=float(p["learning_rate"]), maxDepth=int(p["max_depth"]),
-                        minInstancesPerNode=int(p["min_rows"]), subsamplingRate=float(p.get("row_fraction", 1.0)),
-                        featureSubsetStrategy="all" if ff >= 1.0 else str(ff), validationTol=0.0, maxBins=64,
-                        seed=seed)
-    return gbt.fit(data)
+    def fit(key: tuple, table: pd.DataFrame) -> pd.DataFrame:
+        chosen = DEFAULTS | settings[key[0]]
+        x, y, weight = np.stack(table["x"].to_numpy()), table["label"].to_numpy(float), table["weight"].to_numpy(float)
+        valid, everything = table["valid"].to_numpy(bool), np.zeros(len(y), bool)
+        rounds = int(chosen.get("rounds", 0))
+        if not rounds and not valid.all():
+            model = boosted_trees.fit(x, y, weight, valid, loss, chosen, MAX_ROUNDS, patience)
+            rounds = len(model.trees)
+        if refit or "rounds" in chosen or valid.all():
+            model = boosted_trees.fit(x, y, weight, everything, loss, chosen, rounds, patience)
+        return pd.DataFrame({"fit": [key[0]], "model": [pickle.dumps(model)]})
 
+    # More partitions than fits, so that few fits share a task.
+    each = (sampled.select(F.explode("fits").alias("fit"), vector_to_array("features").alias("x"), "label", "weight", "valid")
+            .repartition(4 * len(settings), "fit"))
+    models = {r["fit"]: pickle.loads(r["model"]) for r in each.groupBy("fit").applyInPandas(fit, "fit int, model binary").collect()}
+    return [models.get(i, BoostedTrees(loss, 0.0, [])) for i in range(len(settings))]
 
-def positive_probability(model, df: DataFrame, out: str = "raw_score") -> DataFrame:
-    from pyspark.ml.functions import vector_to_array
 
-    return model.transform(df).withColumn(out, vector_to_array(F.col("probability"))[1]).drop(
-        "rawPrediction", "probability", "prediction")
+def positive_probability(model: BoostedTrees, df: DataFrame, out: str = "raw_score") -> DataFrame:
+    return model.predict(df, out)
 
 
 def draw_trials(model: str, n: int = 10, seed: int = 42) -> list[dict]:
@@ -152,8 +85,7 @@ def draw_trials(model: str, n: int = 10, seed: int = 42) -> list[dict]:
             t = {"num_leaves": float(rng.integers(15, 64)), "min_rows": float(rng.integers(30, 101)),
                  "learning_rate": float(math.exp(rng.uniform(math.log(0.01), math.log(0.1)))),
                  "l1": float(rng.uniform(0, 2.0)), "l2": float(rng.uniform(0, 5.0))}
-            # a tree with L leaves needs about log2(L) levels
-            t["max_depth"] = float(max(3, min(8, math.ceil(math.log2(t["num_leaves"])))))
+            t["max_depth"] = DEEPEST
         t["row_fraction"] = float(rng.uniform(0.6, 1.0))
         t["feature_fraction"] = float(rng.uniform(0.6, 1.0))
         out.append(t)

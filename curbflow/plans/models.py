@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,7 @@ from curbflow.plans.common import output_dir, scored
 from curbflow.sources.sinks import write_parquet
 
 SEARCH_PARALLELISM = 4
+TRIALS = 10
 VALIDATION_QUANTILE = 0.9
 
 
@@ -39,10 +40,36 @@ def model_a_table(s: DataFrame) -> DataFrame:
     return table.withColumn("_valid", (F.col("split") == "train") & (feat_ops.date_instant() > vcut)).checkpoint(eager=True)
 
 
-def fit_model_a(table: DataFrame, params=None, patience=models.PATIENCE, metric="mse", train_filter=None):
-    rows = table.filter(F.col("split") == "train") if train_filter is None else table.filter(train_filter)
-    return models.fit_poisson_boosting(rows, "count", "_valid", params=params, patience=patience,
-                                       features=feat_ops.FEATURES_A, metric=metric)
+def _rows_a(table: DataFrame, fits=None) -> DataFrame:
+    fits = F.when(F.col("split") == "train", F.array(F.lit(0))) if fits is None else fits
+    return table.select(fits.alias("fits"), "features", F.col("count").cast("double").alias("label"), F.lit(1.0).alias("weight"),
+                        F.col("_valid").alias("valid"), "split").where(F.size("fits") > 0)
+
+
+def fit_model_a(table: DataFrame, settings: dict | None = None):
+    """Fit on the training period; its last tenth chooses the number of trees first."""
+    return models.fit_side_by_side(_rows_a(table), [settings or {}], "poisson")[0]
+
+
+def tune_model_a(table: DataFrame, trials: int = TRIALS, seed: int = 42) -> list[tuple[dict, int, float]]:
+    """(settings, number of trees, mean absolute error on the test rows) of each trial."""
+    drawn = models.draw_trials("A", trials, seed)
+    every = F.when(F.col("split") == "train", F.array(*[F.lit(i) for i in range(trials)]))
+    fitted = models.fit_side_by_side(_rows_a(table, every), drawn, "poisson", models.TRIAL_PATIENCE, refit=False)
+    test = table.where("split = 'test'")
+    return _scored_trials(drawn, fitted, lambda m: metrics.regression_metrics(m.predict(test)).first()["mae"])
+
+
+def _scored_trials(drawn: list[dict], fitted: list, score) -> list[tuple[dict, int, float]]:
+    """Score the trials' models, several at a time as Spark's own tuners do."""
+    with ThreadPoolExecutor(SEARCH_PARALLELISM) as pool:
+        return [(p, len(m.trees), s) for p, m, s in zip(drawn, fitted, pool.map(score, fitted), strict=True)]
+
+
+def best_settings(trials: list[tuple[dict, int, float]], largest: bool) -> dict:
+    """Settings of the best trial, with its number of trees as ``rounds``; ties go to the earlier trial."""
+    settings, rounds, _ = min(trials, key=lambda t: -t[2] if largest else t[2])
+    return settings | {"rounds": rounds}
 
 
 def hourly_count_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,26 +84,22 @@ def hourly_count_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
 def expanding_window_cv(spark: SparkSession, data_dir: str, folds: int = 4) -> DataFrame:
     """Four time-ordered folds: train on all earlier date blocks, test on the next block."""
     table = model_a_table(scored(spark, data_dir))
+    return expanding_window_errors(table, best_settings(tune_model_a(table), largest=False), folds)
+
+
+def expanding_window_errors(table: DataFrame, settings: dict, folds: int = 4) -> DataFrame:
+    """Errors per fold of models with the given settings and number of trees, then their mean and deviation."""
+    spark = table.sparkSession
     dates = [r[0] for r in table.select("date").distinct().orderBy("date").collect()]
     b = len(dates) // (folds + 1)
     out = []
-    for k in range(1, folds + 1):
-        if b == 0:
-            break
-        train_end, test = dates[k * b - 1], dates[k * b:(k + 1) * b]
-        if not test:
-            continue
-        fold = table.withColumn("_valid", F.lit(False)).withColumn(
-            "split", F.when(F.col("date") <= F.lit(train_end), "train")
-            .when(F.col("date").between(F.lit(test[0]), F.lit(test[-1])), "test"))
-        fold = fold.withColumn("_valid", F.col("split") == "test")
-        # the fold's test block also stops the boosting, as a time-ordered validation would
-        model = models.fit_poisson_boosting(fold.filter(F.col("split").isNotNull()), "count", "_valid",
-                                            features=feat_ops.FEATURES_A)
-        tst = model.predict(fold.filter(F.col("split") == "test")).withColumn(
-            "prediction", F.greatest(F.col("prediction"), F.lit(0.0)))
-        m = metrics.regression_metrics(tst).first()
-        n_train = fold.filter(F.col("split") == "train").count()
+    ends = [dates[k * b - 1] for k in range(1, folds + 1)] if b else []
+    fits = F.filter(F.array(*[F.when(F.col("date") <= F.lit(end), F.lit(i)) for i, end in enumerate(ends)]), lambda i: i.isNotNull())
+    fitted = models.fit_side_by_side(_rows_a(table, fits), [settings] * len(ends), "poisson") if ends else []
+    for k, model in enumerate(fitted, 1):
+        test = dates[k * b:(k + 1) * b]
+        m = metrics.regression_metrics(model.predict(table.where(F.col("date").between(F.lit(test[0]), F.lit(test[-1]))))).first()
+        n_train = table.where(F.col("date") <= F.lit(ends[k - 1])).count()
         out.append((k, None, test[0], test[-1], n_train, m["n"], m["mae"], m["r2"]))
     schema = ("fold int, stat string, first_test_date date, last_test_date date, train_rows bigint, test_rows bigint, "
               "mae double, r2 double")
@@ -108,15 +131,26 @@ def model_b_table(s: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame, D
     return train, enc_all, dicts
 
 
-def _with_weight(table: DataFrame, train_mask) -> DataFrame:
-    c = table.filter(train_mask).agg(F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") == 0).alias("n"))
-    w = c.select((F.col("n") / F.greatest(F.col("p"), F.lit(1))).alias("w")).scalar()
-    return table.withColumn("_weight", F.when(F.col("label") == 1, w).otherwise(F.lit(1.0)))
+def _rows_b(table: DataFrame, fits) -> DataFrame:
+    """Rows to fit on; positive rows weigh negatives over positives of the table's training rows."""
+    train = table.where("split = 'train'")
+    ratio = train.agg((F.count_if(F.col("label") == 0) / F.greatest(F.count_if(F.col("label") == 1), F.lit(1))).alias("w")).first()["w"]
+    return train.select(fits.alias("fits"), "features", F.col("label").cast("double").alias("label"),
+                        F.when(F.col("label") == 1, F.lit(float(ratio or 1.0))).otherwise(1.0).alias("weight"), F.col("_valid").alias("valid"))
 
 
-def fit_model_b(train_table: DataFrame, params=None):
-    rows = _with_weight(train_table.filter(F.col("split") == "train"), ~F.col("_valid"))
-    return models.fit_classifier(rows, params=params)
+def fit_model_b(table: DataFrame, settings: dict | None = None):
+    """Fit on the training split; a tenth of it chooses the number of trees first."""
+    return models.fit_side_by_side(_rows_b(table, F.array(F.lit(0))), [settings or {}], "logistic")[0]
+
+
+def tune_model_b(table: DataFrame, trials: int = TRIALS, seed: int = 42) -> list[tuple[dict, int, float]]:
+    """(settings, number of trees, area under the ROC curve on the test rows) of each trial."""
+    drawn = models.draw_trials("B", trials, seed)
+    every = F.array(*[F.lit(i) for i in range(trials)])
+    fitted = models.fit_side_by_side(_rows_b(table, every), drawn, "logistic", models.TRIAL_PATIENCE, refit=False)
+    test = table.where("split = 'test'")
+    return _scored_trials(drawn, fitted, lambda m: metrics.roc_auc(m.predict(test, "raw_score"), "label", "raw_score").first()["auc"])
 
 
 def validation_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,15 +174,19 @@ def validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_cv(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 42) -> DataFrame:
     """Five shuffled stratified folds; each re-weighted, re-calibrated on its own scores, with AUC and F1s."""
-    _, enc_all, _ = model_b_table(scored(spark, data_dir), seed)
-    rows = metrics.stratified_assignment(encoding.reviewed(enc_all), "label", "violation_id", seed=seed, folds=folds)
-    rows = rows.checkpoint(eager=True)
+    table, enc_all, _ = model_b_table(scored(spark, data_dir), seed)
+    return stratified_scores(enc_all, best_settings(tune_model_b(table, seed=seed), largest=True), folds, seed)
+
+
+def stratified_scores(encoded: DataFrame, settings: dict, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Scores per fold of models with the given settings and number of trees, then their mean and deviation."""
+    spark = encoded.sparkSession
+    rows = metrics.stratified_assignment(encoding.reviewed(encoded), "label", "violation_id", seed=seed, folds=folds)
+    rows = rows.withColumn("_valid", F.lit(False)).checkpoint(eager=True)
     out = []
     for k in range(1, folds + 1):
-        u = F.xxhash64(F.lit(seed + k), F.col("violation_id")).bitwiseAND(F.lit(1023)) / F.lit(1024.0)
-        fold = rows.withColumn("split", F.when(F.col("fold") == k, "test").otherwise("train")).withColumn(
-            "_valid", (F.col("fold") != k) & (u < 0.1))
-        model = fit_model_b(fold)
+        fold = rows.withColumn("split", F.when(F.col("fold") == k, "test").otherwise("train"))
+        model = fit_model_b(fold, settings)
         test = models.positive_probability(model, fold.filter(F.col("split") == "test")).checkpoint(eager=True)
         iso, _ = metrics.fit_isotonic(test, "label", "raw_score")
         cal = metrics.calibrate(iso, test, "raw_score", "p").checkpoint(eager=True)
@@ -165,40 +203,16 @@ def stratified_cv(spark: SparkSession, data_dir: str, folds: int = 5, seed: int
 
 
 # ---------------------------------------------------------------- search and importances
-def hyperparameter_search(spark: SparkSession, data_dir: str, trials: int = 10, seed: int = 42) -> DataFrame:
-    """Seeded random search, ten trials per model scored on the held-out rows, best trial marked.
-
-    Trials of one model are independent Spark fits and run concurrently from a small thread pool,
-    as Spark ML's own tuners do with their ``parallelism`` setting.
-    """
+def hyperparameter_search(spark: SparkSession, data_dir: str, trials: int = TRIALS, seed: int = 42) -> DataFrame:
+    """Seeded random search, ten trials per model scored on the held-out rows, best trial marked."""
     s = scored(spark, data_dir).checkpoint(eager=True)
-    a_table = model_a_table(s)
-    b_table, _, _ = model_b_table(s, seed)
-    a_test = a_table.filter(F.col("split") == "test")
-    b_test = b_table.filter(F.col("split") == "test")
-
-    def run_a(params):
-        m = fit_model_a(a_table, params, patience=models.TRIAL_PATIENCE, metric="mae")
-        p = m.predict(a_test).withColumn("prediction", F.greatest(F.col("prediction"), F.lit(0.0)))
-        return metrics.regression_metrics(p).first()["mae"]
-
-    def run_b(params):
-        m = fit_model_b(b_table, params)
-        return metrics.roc_auc(models.positive_probability(m, b_test), "label", "raw_score").first()["auc"]
-
-    rows = []
-    for name, runner in (("A", run_a), ("B", run_b)):
-        drawn = models.draw_trials(name, trials, seed)
-        with ThreadPoolExecutor(SEARCH_PARALLELISM) as pool:
-            scores = list(pool.map(runner, drawn))
-        for i, (params, score) in enumerate(zip(drawn, scores)):
-            rows.append((name, i, {k: float(v) for k, v in params.items()}, float(score)))
+    found = {"A": tune_model_a(model_a_table(s), trials, seed), "B": tune_model_b(model_b_table(s, seed)[0], trials, seed)}
+    rows = [(name, i, {k: float(v) for k, v in settings.items()}, float(score))
+            for name, results in found.items() for i, (settings, _, score) in enumerate(results)]
     schema = T.StructType([T.StructField("model", T.StringType()), T.StructField("trial", T.IntegerType()),
                            T.StructField("params", T.MapType(T.StringType(), T.DoubleType())),
                            T.StructField("metric", T.DoubleType())])
     df = spark.createDataFrame(rows, schema)
-    from pyspark.sql import Window
-
     order = F.when(F.col("model") == "A", F.col("metric")).otherwise(-F.col("metric"))
     best = F.row_number().over(Window.partitionBy("model").orderBy(order, "trial")) == 1
     return df.withColumn("is_best", best)
@@ -212,7 +226,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     b = fit_model_b(b_table)
     rows = []
     for name, feats, imp, k in (("A", feat_ops.FEATURES_A, a.importances(), 12),
-                                ("B", encoding.FEATURES_B, b.featureImportances.toArray(), 10)):
+                                ("B", encoding.FEATURES_B, b.importances(), 10)):
         total = float(sum(imp)) or 1.0
         ranked = sorted(zip(feats, [float(v) / total for v in imp]), key=lambda t: (-t[1], t[0]))[:k]
         rows += [(name, i + 1, f, v) for i, (f, v) in enumerate(ranked)]
@@ -256,10 +270,10 @@ def anomaly_scores(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 SHAP_ROWS = 2000
 
 
-def _explain_rows(df: DataFrame, n: int = SHAP_ROWS, seed: int = 42) -> DataFrame:
-    """At most n held-out rows, a seeded uniform choice (distributed top-n by hash)."""
-    return df.withColumn("_row", F.monotonically_increasing_id()).withColumn(
-        "_h", F.xxhash64(F.lit(seed), F.col("_row"))).orderBy("_h").limit(n).checkpoint(eager=True)
+def _explain_rows(df: DataFrame, keys: list[str], n: int = SHAP_ROWS, seed: int = 42) -> DataFrame:
+    """At most n rows, a uniform choice that only the seed and the rows' keys decide."""
+    chosen = df.select("features", F.xxhash64(F.lit(seed), *keys).alias("_h")).orderBy("_h").limit(n)
+    return chosen.withColumn("_row", F.row_number().over(Window.orderBy("_h"))).checkpoint(eager=True)
 
 
 def _baseline(train: DataFrame, n_features: int) -> list[float]:
@@ -276,13 +290,13 @@ def feature_attribution(spark: SparkSession, data_dir: str, permutations: int =
     s = scored(spark, data_dir).checkpoint(eager=True)
     a_table = model_a_table(s)
     a_model = fit_model_a(a_table)
-    a_rows = _explain_rows(a_table.filter(F.col("split") == "test").select("features"))
+    a_rows = _explain_rows(a_table.filter(F.col("split") == "test"), ["junction_name", "date", "hour"])
     a_coal = coalitions(a_rows, _baseline(a_table.filter(F.col("split") == "train"), len(feat_ops.FEATURES_A)),
                         len(feat_ops.FEATURES_A), permutations).checkpoint(eager=True)
     a_imp = mean_abs_shapley(a_model.predict(a_coal), feat_ops.FEATURES_A).withColumn("model", F.lit("A"))
     b_table, _, _ = model_b_table(s)
     b_model = fit_model_b(b_table)
-    b_rows = _explain_rows(b_table.filter(F.col("split") == "test").select("features"))
+    b_rows = _explain_rows(b_table.filter(F.col("split") == "test"), ["violation_id"])
     b_coal = coalitions(b_rows, _baseline(b_table.filter(F.col("split") == "train"), len(encoding.FEATURES_B)),
                         len(encoding.FEATURES_B), permutations).checkpoint(eager=True)
     b_pred = models.positive_probability(b_model, b_coal, "_proba")
@@ -296,12 +310,12 @@ def attribute_records(s: DataFrame) -> DataFrame:
     from curbflow.operators.reports import driver_label
 
     a_table = model_a_table(s)
-    a_model = fit_model_a(a_table)
+    a_model = fit_model_a(a_table, best_settings(tune_model_a(a_table), largest=False))
     hourly = a_model.predict(a_table).withColumn(
         "predicted_count", round_half_even(F.greatest(F.col("prediction"), F.lit(0.0)), 1))
     attached = feat_ops.attach_predictions(s, hourly.select("junction_name", "date", "hour", "predicted_count", "count"))
     b_table, enc_all, _ = model_b_table(s)
-    b_model = fit_model_b(b_table)
+    b_model = fit_model_b(b_table, best_settings(tune_model_b(b_table), largest=True))
     test = models.positive_probability(b_model, b_table.filter(F.col("split") == "test"))
     iso, _ = metrics.fit_isotonic(test, "label", "raw_score")
     proba = metrics.calibrate(iso, models.positive_probability(b_model, enc_all), "raw_score", "_cal").select(
@@ -319,7 +333,7 @@ def record_attribution(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(path)
 
 
-def model_evaluation(spark: SparkSession, data_dir: str, trials: int = 10) -> DataFrame:
+def model_evaluation(spark: SparkSession, data_dir: str, trials: int = TRIALS) -> DataFrame:
     """Evaluator: both models' held-out metrics against naive baselines, with both cross-validations.
 
     Returns long rows (section, name, value).
@@ -329,15 +343,17 @@ def model_evaluation(spark: SparkSession, data_dir: str, trials: int = 10) -> Da
     s = scored(spark, data_dir).checkpoint(eager=True)
     rows = []
     a_table = model_a_table(s)
-    a = fit_model_a(a_table)
+    settings_a = best_settings(tune_model_a(a_table, trials), largest=False)
+    a = fit_model_a(a_table, settings_a)
     a_pred = a.predict(a_table).withColumn("prediction", F.greatest(F.col("prediction"), F.lit(0.0))).checkpoint(eager=True)
     for k, v in metrics.regression_metrics(a_pred.filter(F.col("split") == "test")).first().asDict().items():
         rows.append(("model_a", k, float(v) if v is not None else None))
     for r in baseline_table(a_pred, "prediction").collect():
         rows.append(("model_a_baseline", f"{r['baseline']}_mae", r["baseline_mae"]))
         rows.append(("model_a_baseline", f"{r['baseline']}_improvement_pct", r["improvement_pct"]))
-    b_table, _, _ = model_b_table(s)
-    b = fit_model_b(b_table)
+    b_table, encoded, _ = model_b_table(s)
+    settings_b = best_settings(tune_model_b(b_table, trials), largest=True)
+    b = fit_model_b(b_table, settings_b)
     test = models.positive_probability(b, b_table.filter(F.col("split") == "test")).checkpoint(eager=True)
     iso, _ = metrics.fit_isotonic(test, "label", "raw_score")
     cal = metrics.calibrate(iso, test, "raw_score", "p").checkpoint(eager=True)
@@ -347,9 +363,9 @@ def model_evaluation(spark: SparkSession, data_dir: str, trials: int = 10) -> Da
     bt = metrics.best_threshold(cal, "label", "p", metrics.EVALUATOR_THRESHOLDS).first()
     rows.append(("model_b", "best_threshold", bt["best_threshold"]))
     rows.append(("model_b", "best_macro_f1", bt["best_macro_f1"]))
-    for r in expanding_window_cv(spark, data_dir).filter(F.col("fold") == 0).collect():
+    for r in expanding_window_errors(a_table, settings_a).filter(F.col("fold") == 0).collect():
         rows.append(("model_a_cv", f"{r['stat']}_mae", r["mae"]))
         rows.append(("model_a_cv", f"{r['stat']}_r2", r["r2"]))
-    for r in stratified_cv(spark, data_dir).filter(F.col("fold") == 0).collect():
+    for r in stratified_scores(encoded, settings_b).filter(F.col("fold") == 0).collect():
         rows.append(("model_b_cv", f"{r['stat']}_auc", r["auc"]))
     return spark.createDataFrame(rows, "section string, name string, value double")
