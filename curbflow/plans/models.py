@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from curbflow.functions.numeric import round_half_even
 from curbflow.operators import encoding, features as feat_ops, metrics, models
+from curbflow.operators.attribution import mean_abs_shapley
 from curbflow.operators.anomaly import ANOMALY_FEATURES, standardize
 from curbflow.operators.anomaly import flag_above_quantile
 from curbflow.operators import isolation_forest
@@ -285,23 +286,16 @@ def _baseline(train: DataFrame, n_features: int) -> list[float]:
 
 def feature_attribution(spark: SparkSession, data_dir: str, permutations: int = 8) -> DataFrame:
     """Mean absolute sampled Shapley value per feature for both models over at most 2000 held-out rows."""
-    from curbflow.operators.attribution import coalitions, mean_abs_shapley
-
     s = scored(spark, data_dir).checkpoint(eager=True)
-    a_table = model_a_table(s)
-    a_model = fit_model_a(a_table)
-    a_rows = _explain_rows(a_table.filter(F.col("split") == "test"), ["junction_name", "date", "hour"])
-    a_coal = coalitions(a_rows, _baseline(a_table.filter(F.col("split") == "train"), len(feat_ops.FEATURES_A)),
-                        len(feat_ops.FEATURES_A), permutations).checkpoint(eager=True)
-    a_imp = mean_abs_shapley(a_model.predict(a_coal), feat_ops.FEATURES_A).withColumn("model", F.lit("A"))
-    b_table, _, _ = model_b_table(s)
-    b_model = fit_model_b(b_table)
-    b_rows = _explain_rows(b_table.filter(F.col("split") == "test"), ["violation_id"])
-    b_coal = coalitions(b_rows, _baseline(b_table.filter(F.col("split") == "train"), len(encoding.FEATURES_B)),
-                        len(encoding.FEATURES_B), permutations).checkpoint(eager=True)
-    b_pred = models.positive_probability(b_model, b_coal, "_proba")
-    b_imp = mean_abs_shapley(b_pred, encoding.FEATURES_B, pred="_proba").withColumn("model", F.lit("B"))
-    return a_imp.unionByName(b_imp).select("model", "feature", "mean_abs_shap")
+    a_table, b_table = model_a_table(s), model_b_table(s)[0]
+    parts = []
+    for name, table, model, features, keys in (
+            ("A", a_table, fit_model_a(a_table), feat_ops.FEATURES_A, ["junction_name", "date", "hour"]),
+            ("B", b_table, fit_model_b(b_table), encoding.FEATURES_B, ["violation_id"])):
+        rows = _explain_rows(table.where("split = 'test'"), keys)
+        baseline = _baseline(table.where("split = 'train'"), len(features))
+        parts.append(mean_abs_shapley(rows, model.respond, baseline, features, permutations).select(F.lit(name).alias("model"), "feature", "mean_abs_shap"))
+    return parts[0].unionByName(parts[1])
 
 
 def attribute_records(s: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from curbflow.operators import isolation_forest, metrics
+from curbflow.operators import boosted_trees, isolation_forest, metrics
+from curbflow.operators.attribution import contributions
+from curbflow.operators.models import DEFAULTS
 from curbflow.plans import models
 from curbflow.plans.common import scored
 
@@ -40,3 +42,23 @@ def test_hourly_forecaster_beats_last_value(spark, sf001):
     r = test.agg(F.avg(F.abs(F.col("count") - F.col("prediction"))).alias("m"),
                  F.avg(F.abs(F.col("count") - F.col("lag1"))).alias("l")).first()
     assert r["m"] < r["l"]
+
+
+def test_contributions_of_a_linear_model_are_its_terms():
+    weights, row, baseline = np.array([2.0, -1.0, 0.5]), np.array([1.0, 4.0, 6.0]), np.array([0.0, 1.0, 2.0])
+    orders = np.array([[0, 1, 2], [2, 0, 1], [1, 2, 0]])
+    np.testing.assert_allclose(contributions(lambda x: x @ weights, row, baseline, orders), [2.0, -3.0, 2.0])
+
+
+def test_boosted_trees_stop_and_find_the_feature_that_matters():
+    rng = np.random.default_rng(3)
+    x = rng.random((3000, 4))
+    y = rng.poisson(np.where(x[:, 2] > 0.5, 6.0, 1.0)).astype(float)
+    valid = np.arange(3000) % 5 == 0
+    model = boosted_trees.fit(x, y, np.ones(3000), valid, "poisson", DEFAULTS, 400, 50)
+    assert 0 < len(model.trees) < 350
+    assert model.importances().argmax() == 2 and abs(model.importances().sum() - 1) < 1e-9
+    low, high = model.respond(np.array([[0.5, 0.5, 0.2, 0.5], [0.5, 0.5, 0.8, 0.5]]))
+    assert abs(low - 1) < 0.4 and abs(high - 6) < 1
+    fewer_leaves = boosted_trees.fit(x, y, np.ones(3000), ~np.ones(3000, bool), "poisson", DEFAULTS | {"num_leaves": 2.0}, 3, 50)
+    assert [len(t.value) for t in fewer_leaves.trees] == [3, 3, 3]
