@@ -1,107 +1,102 @@
 """Best-fit packing of token sequences.
 
-Documents are packed into sequences of at most ``capacity`` tokens in bulk steps. Documents are
-sorted by length and numbered within it; open sequences are kept sorted by the gap they have left.
-A step matches all waiting documents of a length with the sequences of the successor gap (the
-smallest that holds them), settles who gets which sequence by rank, updates the gaps, and repeats;
-documents that fit no gap open sequences.
-
-Documents of one length are interchangeable, so the steps work on (length, count) and
-(gap, count) ranges: at most ``capacity`` lengths, whatever the number of documents. Spark counts
-the lengths, numbers the documents and looks up each one's place.
+Documents are packed into sequences of at most ``capacity`` tokens in bulk sweeps. A sweep sorts
+the waiting documents and the gaps of the open sequences together by size, matches each document
+with its successor gap (the smallest that holds it and is still free), settles conflicts by rank
+and updates the gaps. Long documents go first, in classes of falling length.
 """
 
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_left, insort
-from collections import defaultdict
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbflow.llm.byte_tokens import encode, load_encoding
 from curbflow.llm.common import map_rows, read_table, text_slices, tokenizer_file
+from curbflow.operators.ranking import prefix_sums
 from curbflow.session import ensure_checkpoint_dir
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
-ROWS_PER_SHARD = 20_000
-
-
-def plan_places(counts: dict[int, int], capacity: int) -> pd.DataFrame:
-    """Where documents go, as ranges: ``count`` documents of ``length``, numbered from ``first``, lie at
-    ``offset`` of as many sequences numbered from ``sequence_id``."""
-    gaps: list[int] = []
-    open_at: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    plan: list[tuple[int, int, int, int, int]] = []
-    sequences = 0
-
-    def leave(gap: int, start: int, count: int) -> None:
-        if gap and count:
-            if not open_at[gap]:
-                insort(gaps, gap)
-            open_at[gap].append((start, count))
-
-    for length in sorted(counts, reverse=True):
-        first, waiting = 0, counts[length]
-        while waiting:
-            successor = bisect_left(gaps, length)
-            if successor < len(gaps):
-                gap = gaps[successor]
-                start, free = open_at[gap].pop()
-                if not open_at[gap]:
-                    gaps.pop(successor)
-                placed = min(free, waiting)
-                plan.append((length, first, placed, start, capacity - gap))
-                leave(gap, start + placed, free - placed)
-                leave(gap - length, start, placed)
-                first, waiting = first + placed, waiting - placed
-                continue
-            each = min(capacity // length, waiting)
-            opened = waiting // each
-            for place in range(each):
-                plan.append((length, first, opened, sequences, place * length))
-                first += opened
-            leave(capacity - each * length, sequences, opened)
-            sequences, waiting = sequences + opened, waiting - each * opened
-    return pd.DataFrame(plan, columns=["length", "first", "count", "sequence_id", "offset"])
-
-
-def pack(items: DataFrame, capacity: int = CAPACITY, order: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+# Sweeps over the open sequences before a class of documents opens new ones.
+SWEEPS = 2
+
+
+def length_classes(capacity: int) -> list[tuple[int, int]]:
+    """Ranges (above, up to) of document lengths, each half as long as the one before; the last takes the rest."""
+    tops = [capacity]
+    while tops[-1] > max(capacity // 128, 1):
+        tops.append(tops[-1] // 2)
+    return list(zip([*tops[1:], 0], tops, strict=True))
+
+
+def match_successor_gaps(waiting: DataFrame, gaps: DataFrame, longest: int) -> DataFrame:
+    """Give documents (``row``, ``length`` up to ``longest``) a gap each of ``gaps`` (``sequence_id``, ``gap``).
+
+    Returns row, length and sequence_id, null for documents that no free gap holds. A gap with room
+    for several documents of length ``longest`` is offered in as many equal parts.
+
+    From large to small, a gap raises a running balance by one and a document lowers it. So gaps and
+    documents pair up like brackets: a document takes the last gap that reached the level it leaves.
+    A level has at most one gap and one document of each size, so its group stays small even if
+    most documents are equally long.
+    """
+    parts = gaps.withColumn("parts", F.greatest(F.lit(1), F.expr(f"gap div {longest}")))
+    offers = parts.select(F.expr("gap div parts").alias("size"), F.lit(1).alias("step"), F.col("sequence_id").alias("owner"),
+                          F.explode(F.sequence(F.lit(1), F.col("parts").cast("int"))).alias("part"))
+    requests = waiting.select(F.col("length").cast("long").alias("size"), F.lit(-1).alias("step"), F.col("row").alias("owner"), F.lit(0).alias("part"))
+    large_first = [F.col("size").desc(), F.col("step").desc()]
+    balance = prefix_sums(offers.union(requests), [*large_first, F.col("owner"), F.col("part")], ["step"])
+    is_gap = F.col("step") == 1
+    level = Window.partitionBy("level").orderBy(*large_first)
+    return (balance.withColumn("level", F.when(is_gap, F.col("step_cum")).otherwise(F.col("step_cum") + 1))
+            .withColumn("sequence_id", F.lag(F.when(is_gap, F.col("owner"))).over(level))
+            .where(~is_gap).select(F.col("owner").alias("row"), F.col("size").alias("length"), "sequence_id"))
+
+
+def pack(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` (both long) to rows with a column ``length`` from 1 to ``capacity``.
 
-    Sequences are filled from offset 0 without gaps. ``order`` names columns that tell rows apart;
-    equal rows are placed one by one. An empty table stays empty. The rows are read twice, so pass
-    a stored table. Raises ValueError if a length is null or out of range.
+    Sequences are filled from offset 0 without gaps. Equal rows are placed one by one. An empty table
+    stays empty. Raises ValueError if a length is null or out of range.
     """
-    histogram = items.groupBy("length").count().collect()
-    if any(row["length"] is None or not 1 <= row["length"] <= capacity for row in histogram):
+    spark = items.sparkSession
+    ensure_checkpoint_dir(spark)
+    rows = items.select(F.struct(*items.columns).alias("item"), "length", F.monotonically_increasing_id().alias("row")).checkpoint()
+    classes = length_classes(capacity)
+    sizes = rows.agg(F.count_if(F.col("length").between(1, capacity)).alias("valid"), F.count(F.lit(1)).alias("all"), F.sum("length").alias("tokens"),
+                     *[F.count_if((F.col("length") > low) & (F.col("length") <= top)).alias(f"to_{top}") for low, top in classes]).first()
+    if sizes["valid"] < sizes["all"]:
         raise ValueError(f"lengths must lie between 1 and {capacity}")
-    counts = {row["length"]: row["count"] for row in histogram}
-    plan = plan_places(counts, capacity).sort_values(["length", "first"])
-    keys = plan["length"].to_numpy(np.int64) << 48 | plan["first"].to_numpy(np.int64)
-    firsts, starts, offsets = (plan[c].to_numpy(np.int64) for c in ("first", "sequence_id", "offset"))
-
-    @F.pandas_udf("struct<sequence_id:long,offset:long>")
-    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
-        number = number.to_numpy(np.int64)
-        at = np.searchsorted(keys, length.to_numpy(np.int64) << 48 | number, side="right") - 1
-        return pd.DataFrame({"sequence_id": starts[at] + number - firsts[at], "offset": offsets[at]})
-
-    # A length may be that of a large part of the rows, so numbers are given within shards and shifted.
-    shards = sum(counts.values()) // ROWS_PER_SHARD + 1
-    sharded = items.withColumn("_shard", F.pmod(F.xxhash64(*order), F.lit(shards)))
-    sizes = sharded.groupBy("length", "_shard").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy("length").orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = sizes.select("length", "_shard", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_shift"))
-    within = Window.partitionBy("length", "_shard").orderBy(*order)
-    numbered = sharded.withColumn("_number", F.row_number().over(within) - 1).join(shifts, ["length", "_shard"])
-    return (numbered.withColumn("_place", place("length", F.col("_number") + F.col("_shift")))
-            .select(*items.columns, "_place.sequence_id", "_place.offset"))
+
+    def empty_sequences(first: int, count: int) -> DataFrame:
+        return spark.range(first, first + count).select(F.col("id").alias("sequence_id"), F.lit(capacity).cast("long").alias("gap"))
+
+    sequences = -(-(sizes["tokens"] or 0) // capacity)
+    gaps = empty_sequences(0, sequences)
+    placed = [rows.select("row", F.col("length").cast("long"), F.lit(None).cast("long").alias("sequence_id")).limit(0)]
+    for low, top in classes:
+        waiting, left, sweeps = rows.where((F.col("length") > low) & (F.col("length") <= top)), sizes[f"to_{top}"], 0
+        while left:
+            if sweeps >= SWEEPS:
+                opened = -(-left // (capacity // top))
+                gaps, sequences = gaps.union(empty_sequences(sequences, opened)), sequences + opened
+            matched = match_successor_gaps(waiting, gaps.where(F.col("gap") > low), top).checkpoint()
+            waiting, found = matched.where("sequence_id IS NULL"), matched.where("sequence_id IS NOT NULL")
+            placed.append(found)
+            filled = found.groupBy("sequence_id").agg(F.sum("length").alias("filled"))
+            gaps = (gaps.join(filled, "sequence_id", "left").select("sequence_id", (F.col("gap") - F.coalesce("filled", F.lit(0))).alias("gap"))
+                    .where("gap > 0").checkpoint())
+            before, left = left, waiting.count()
+            sweeps = sweeps + 1 if left < before else SWEEPS
+    earlier = Window.partitionBy("sequence_id").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    places = reduce(DataFrame.union, placed).select("row", "sequence_id", F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset"))
+    return rows.join(places, "row").select("item.*", "sequence_id", "offset")
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
@@ -133,9 +128,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
 
 def packed_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """Each piece of each document with its place in the packed sequences."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    pieces = token_pieces(docs, tokenizer_path, capacity, with_ids=False).checkpoint()
-    return pack(pieces, capacity, order=("doc_id", "piece", "ids_crc32"))
+    return pack(token_pieces(docs, tokenizer_path, capacity, with_ids=False), capacity)
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:

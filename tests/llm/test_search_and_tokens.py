@@ -47,22 +47,37 @@ def test_digests_of_null_and_repeated_rows(spark):
 
 
 @pytest.mark.parametrize("capacity", [7, 100])
-def test_plan_fills_sequences_without_overlap(capacity):
+def test_sequences_are_filled_without_overlap(spark, capacity):
     choose = random.Random(capacity)
-    counts = {length: choose.randrange(1, 40) for length in range(1, capacity + 1) if choose.random() < 0.6}
-    used, numbers = {}, {length: set() for length in counts}
-    for length, first, count, start, offset in packing.plan_places(counts, capacity).itertuples(index=False):
-        for k in range(count):
-            numbers[length].add(first + k)
-            used.setdefault(start + k, []).append((offset, length))
-    assert all(numbers[length] == set(range(count)) for length, count in counts.items())
-    for parts in used.values():
-        at = 0
-        for offset, length in sorted(parts):
-            assert offset == at
-            at += length
-        assert at <= capacity
-    assert len(used) <= -(-sum(k * v for k, v in counts.items()) // capacity) * 1.2 + 1
+    lengths = [choose.randint(1, capacity) for _ in range(400)] + [capacity // 3] * 300
+    rows = packing.pack(spark.createDataFrame([(n,) for n in lengths], "length int"), capacity).toPandas()
+    assert sorted(rows["length"]) == sorted(lengths)
+    for _, part in rows.sort_values("offset").groupby("sequence_id"):
+        assert part["offset"].tolist() == [0, *part["length"].cumsum()[:-1]] and part["length"].sum() <= capacity
+    assert rows["sequence_id"].nunique() <= -(-sum(lengths) // capacity) * 1.1 + 1
+
+
+def test_documents_get_the_smallest_gap_that_holds_them(spark):
+    choose = random.Random(8)
+    gaps = [choose.randint(1, 40) for _ in range(200)]
+    lengths = [choose.randint(1, 40) for _ in range(150)] + [20] * 80
+    found = packing.match_successor_gaps(spark.createDataFrame(list(enumerate(lengths)), "row long, length int"),
+                                         spark.createDataFrame(list(enumerate(gaps)), "sequence_id long, gap long"), longest=40).toPandas()
+    free, expected = sorted(gaps), []
+    for length in sorted(lengths, reverse=True):
+        successor = next((gap for gap in free if gap >= length), None)
+        expected.append((length, successor or 0))
+        if successor:
+            free.remove(successor)
+    taken = found["sequence_id"].dropna()
+    assert taken.is_unique
+    assert sorted((n, 0 if s != s else gaps[int(s)]) for n, s in zip(found["length"], found["sequence_id"], strict=True)) == sorted(expected)
+
+
+def test_lengths_out_of_range_are_refused(spark):
+    for length in (None, 0, 9):
+        with pytest.raises(ValueError, match="between 1 and 8"):
+            packing.pack(spark.createDataFrame([(length,), (3,)], "length int"), 8)
 
 
 def test_packed_pieces_cover_their_documents(spark):
