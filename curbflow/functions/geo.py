@@ -39,13 +39,8 @@ def _kruger_coefficients():
     return n, big_a, alpha
 
 
-def utm_xy(lat: Column, lon: Column, zone: int = 43, north: bool = True) -> tuple[Column, Column]:
-    """Project WGS84 degrees to UTM metres (easting, northing) with the Krüger series to sixth order.
-
-    The series (Karney 2011) is accurate to well under a millimetre inside a zone, so planar
-    distances match a full projection library.
-    """
-    n, big_a, alpha = _kruger_coefficients()
+def conformal_angles(lat: Column, lon: Column, zone: int = 43) -> tuple[Column, Column]:
+    """Transverse Mercator angles (xi', eta') of WGS84 degrees on the conformal sphere: the projection's first step."""
     e = math.sqrt(_F * (2 - _F))
     lon0 = math.radians((zone - 1) * 6 - 180 + 3)
     phi = F.radians(lat)
@@ -54,8 +49,15 @@ def utm_xy(lat: Column, lon: Column, zone: int = 43, north: bool = True) -> tupl
     t = F.tan(phi)
     sigma = F.sinh(F.lit(e) * F.atanh(F.lit(e) * t / F.sqrt(1 + t * t)))
     tp = t * F.sqrt(1 + sigma * sigma) - sigma * F.sqrt(1 + t * t)
-    xi_p = F.atan2(tp, F.cos(lam))
-    eta_p = F.asinh(F.sin(lam) / F.sqrt(tp * tp + F.pow(F.cos(lam), 2)))
+    return F.atan2(tp, F.cos(lam)), F.asinh(F.sin(lam) / F.sqrt(tp * tp + F.pow(F.cos(lam), 2)))
+
+
+def utm_from_angles(xi_p: Column, eta_p: Column, north: bool = True) -> tuple[Column, Column]:
+    """UTM metres (easting, northing) of conformal angles: the projection's second step.
+
+    Each angle occurs a dozen times, so on tables pass them as columns, not as expressions.
+    """
+    _, big_a, alpha = _kruger_coefficients()
     xi = xi_p
     eta = eta_p
     for j, a in enumerate(alpha, start=1):
@@ -64,3 +66,12 @@ def utm_xy(lat: Column, lon: Column, zone: int = 43, north: bool = True) -> tupl
     easting = F.lit(_FALSE_EASTING) + F.lit(_K0 * big_a) * eta
     northing = F.lit(_K0 * big_a) * xi + F.lit(0.0 if north else 10000000.0)
     return easting, northing
+
+
+def utm_xy(lat: Column, lon: Column, zone: int = 43, north: bool = True) -> tuple[Column, Column]:
+    """Project WGS84 degrees to UTM metres (easting, northing) with the Krüger series to sixth order.
+
+    The series (Karney 2011) is accurate to well under a millimetre inside a zone, so planar
+    distances match a full projection library.
+    """
+    return utm_from_angles(*conformal_angles(lat, lon, zone), north)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.functions.geo import utm_xy
+from curbflow.functions.geo import conformal_angles, utm_from_angles
 from curbflow.operators.scoring import named_junctions
 
 SPILLOVER_RADIUS_M = 600.0
@@ -27,10 +27,13 @@ def pairs_within_radius(points: DataFrame, radius_m: float = SPILLOVER_RADIUS_M,
     3 x 3 block of cells around it on one side only, so the theta join becomes an equi-join on the
     cell and only candidates in neighbouring cells are compared. No Cartesian product is formed.
     """
-    x, y = utm_xy(F.col("lat"), F.col("lon"), zone=zone)
+    xi, eta = conformal_angles(F.col("lat"), F.col("lon"), zone)
+    x, y = utm_from_angles(F.col("_xi"), F.col("_eta"))
     pts = (
         points.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-        .select(F.col(key).alias("_k"), x.alias("_x"), y.alias("_y"))
+        .select(F.col(key).alias("_k"), xi.alias("_xi"), eta.alias("_eta"))
+        .select("_k", x.alias("_x"), y.alias("_y"))
+        .checkpoint(eager=True)  # both sides of the join read the points; filters on cells would repeat the projection
         .withColumn("_cx", F.floor(F.col("_x") / radius_m))
         .withColumn("_cy", F.floor(F.col("_y") / radius_m))
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from curbflow.operators.spatial import junction_centroids as centroids_op
 from curbflow.operators.spatial import pairs_within_radius
 from curbflow.operators.graph import spillover_edges as edges_op
-from curbflow.plans.common import profile_totals, scored, spillover, standin_stress
+from curbflow.operators.timeseries import hourly_counts
+from curbflow.plans.common import scored, spillover, standin_stress
 
 
 def junction_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,18 +25,20 @@ def junction_pairs_within_radius(spark: SparkSession, data_dir: str, radius_m: f
 def spillover_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directed edges from higher to lower smoothed stress between junctions within 600 m."""
     s = scored(spark, data_dir)
-    return edges_op(pairs_within_radius(centroids_op(s)), standin_stress(s))
+    return edges_op(pairs_within_radius(centroids_op(s)), standin_stress(hourly_counts(s)))
 
 
 def spillover_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted PageRank of every junction with coordinates, with its stress and ticket total."""
-    s = scored(spark, data_dir).checkpoint(eager=True)
-    stress = standin_stress(s).checkpoint(eager=True)
-    centroids, _, ranks = spillover(s, stress)
+    s = scored(spark, data_dir)
+    hourly = hourly_counts(s).checkpoint(eager=True)
+    stress = standin_stress(hourly).checkpoint(eager=True)
+    totals = hourly.groupBy("junction_name").agg(F.sum("count").alias("total_violations"))
+    centroids, _, ranks = spillover(centroids_op(s).checkpoint(eager=True), stress)
     return (
         centroids.select("junction_name")
         .join(stress, "junction_name", "left")
-        .join(profile_totals(s), "junction_name", "left")
+        .join(totals, "junction_name", "left")
         .join(ranks, "junction_name", "left")
         .select(
             "junction_name",
@@ -48,9 +51,9 @@ def spillover_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nodes, directed edges and the highest centrality of the spillover graph."""
-    s = scored(spark, data_dir).checkpoint(eager=True)
-    stress = standin_stress(s).checkpoint(eager=True)
-    centroids, edges, ranks = spillover(s, stress)
+    s = scored(spark, data_dir)
+    stress = standin_stress(hourly_counts(s)).checkpoint(eager=True)
+    _, edges, ranks = spillover(centroids_op(s).checkpoint(eager=True), stress)
     return ranks.agg(
         F.count(F.lit(1)).alias("nodes"),
         F.max("centrality").alias("max_centrality"),

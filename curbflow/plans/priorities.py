@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.operators import planning
+from curbflow.operators.timeseries import hourly_counts
 from curbflow.plans.common import output_dir, scored, spillover, standin_stress
 from curbflow.sources.sinks import write_csv_report
 
 
 def priorities_from_scored(s: DataFrame, stress: DataFrame | None = None) -> DataFrame:
-    """Priority ranking of a scored table with the given stress, smoothed stress by default."""
-    s = s.checkpoint(eager=True)
-    stress = (stress if stress is not None else standin_stress(s)).checkpoint(eager=True)
-    _, _, ranks = spillover(s, stress)
-    return planning.priority_ranking(planning.junction_profile(s), stress, ranks).checkpoint(eager=True)
+    """Priority ranking of a scored table with the given stress, smoothed stress by default.
+
+    Only tables with one row per junction are stored; the tickets are read and aggregated, never written.
+    """
+    profile = planning.junction_profile(s).checkpoint(eager=True)
+    stress = (stress if stress is not None else standin_stress(hourly_counts(s))).checkpoint(eager=True)
+    _, _, ranks = spillover(profile, stress)
+    return planning.priority_ranking(profile, stress, ranks).checkpoint(eager=True)
 
 
 def junction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
