@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 
 import pyarrow as pa
@@ -97,6 +97,8 @@ def _iban(feistel: Feistel, match: re.Match) -> str | None:
 def _phone(feistel: Feistel, match: re.Match) -> str | None:
     code, rest = match["code"] or "", match[0][len(match["code"] or ""):]
     digits = re.sub(r"\D", "", rest)
+    if code in ("0", "(0"):
+        return code + _refill(rest, feistel.characters(digits, "phone", lambda t: t[0] > "0")) if 8 <= len(digits) <= 11 else None
     if not 7 <= len(digits) <= 12 or not code and len(digits) != 10:
         return None
     american = code.strip(" -.") in ("", "+1") and len(digits) == 10
@@ -121,14 +123,19 @@ def _address(feistel: Feistel, match: re.Match) -> str | None:
 
 def _date(feistel: Feistel, match: re.Match) -> str | None:
     form = "ymd" if match["y"] else "dmy"
+    year, month, day = (int(match[k] or match[k + "2"]) for k in "ymd")
+    if form == "dmy" and month > 12:
+        form, month, day = "mdy", day, month
     try:
-        day = date(*(int(match[k] or match[k + "2"]) for k in "ymd"))
+        day = date(year, month, day)
     except ValueError:
         return None
     number = (day - FIRST_DAY).days
     if not 0 <= number < DAYS:
         return None
-    changed = int(feistel.characters(f"{number:05d}", "date", lambda t: int(t) < DAYS))
+    # A date with the month first is only told by its day, so its pseudonym has a day above 12, too.
+    valid = lambda t: int(t) < DAYS and (form != "mdy" or (FIRST_DAY + timedelta(days=int(t))).day > 12)
+    changed = int(feistel.characters(f"{number:05d}", "date", valid))
     day = FIRST_DAY + timedelta(days=changed)
     return _refill(match[0], "".join({"y": f"{day.year:04d}", "m": f"{day.month:02d}", "d": f"{day.day:02d}"}[k] for k in form))
 
@@ -141,7 +148,7 @@ def _secret(feistel: Feistel, match: re.Match) -> str:
     return match["before"] + feistel.characters(match["value"], "secret")
 
 
-#: What is looked for, in this order; a value that fails its validation stays.
+#: What is looked for, in this order; a value stays if neither it nor a shorter one in its place passes validation.
 KINDS: list[tuple[str, re.Pattern, Callable[[Feistel, re.Match], str | None]]] = [
     ("secret", re.compile(r"""(?P<before>\b(?i:password|passwd|pwd|secret|token|api[_-]?key)\b["']?\s*[=:]\s*["']?)(?P<value>[^\s"',;]{6,})"""), _secret),
     ("secret", re.compile(r"(?P<before>\b(?=(?:AKIA|ASIA|ghp_|xox[bp]-|sk-)))(?P<value>[A-Za-z0-9_-]{20,})"), _secret),
@@ -151,11 +158,26 @@ KINDS: list[tuple[str, re.Pattern, Callable[[Feistel, re.Match], str | None]]] =
     ("date", re.compile(r"(?<![\w./-])(?:(?P<y>\d{4})(?P<s>[-/.])(?P<m>\d\d)(?P=s)(?P<d>\d\d)|(?P<d2>\d\d)(?P<s2>[-/.])(?P<m2>\d\d)(?P=s2)(?P<y2>\d{4}))(?![\w/-])"), _date),
     ("address", re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"), _address),
     ("social", re.compile(r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"), _social),
+    # After the 0 that starts a number within a country, or after a country code, digits come in groups of any size.
+    ("phone", re.compile(r"(?<![\w.,:/+-])(?P<code>\(?0)[1-9]\d{0,4}(?:\)[ ./-]?|[ ./-])?\d{2,8}(?:[ .-]?\d{2,4}){0,4}(?![\w/-]|[.,]\d)"), _phone),
+    ("phone", re.compile(r"(?<![\w+])(?P<code>\+\d{1,3}[ .-])(?:\(0\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){2,5}(?![\w-])"), _phone),
     ("phone", re.compile(r"(?<![\w+])(?P<code>\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?![\w-])"), _phone),
 ]
 MAY_HOLD = re.compile(r"[0-9@]|(?i:passw|pwd|secret|token|key)")
 
 
+def _from_long_to_short(pattern: re.Pattern, match: re.Match) -> Iterator[re.Match]:
+    """``match``, then those that start at the same place and end before one of its spaces or hyphens.
+
+    A card number may be followed by its expiry date, an IBAN by a word in capitals.
+    """
+    yield match
+    a, b = match.span()
+    for end in range(b - 1, a, -1):
+        if match.string[end] in " -" and (shorter := pattern.fullmatch(match.string, a, end)):
+            yield shorter
+
+
 def pseudonymise(text: str, feistel: Feistel) -> tuple[str, int]:
     """The text with its personal values replaced, and how many were. Values never overlap."""
     if not MAY_HOLD.search(text):
@@ -163,11 +185,16 @@ def pseudonymise(text: str, feistel: Feistel) -> tuple[str, int]:
     found: list[tuple[int, int, str]] = []
     taken = bytearray(len(text))
     for _, pattern, replace in KINDS:
-        for match in pattern.finditer(text):
-            a, b = match.span()
-            if not any(taken[a:b]) and (changed := replace(feistel, match)) is not None:
-                taken[a:b] = b"\1" * (b - a)
-                found.append((a, b, changed))
+        at = 0
+        while match := pattern.search(text, at):
+            at = match.start() + 1
+            for shorter in _from_long_to_short(pattern, match):
+                a, b = shorter.span()
+                if not any(taken[a:b]) and (changed := replace(feistel, shorter)) is not None:
+                    taken[a:b] = b"\1" * (b - a)
+                    found.append((a, b, changed))
+                    at = b
+                    break
     parts, at = [], 0
     for a, b, changed in sorted(found):
         parts += [text[at:a], changed]

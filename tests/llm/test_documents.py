@@ -40,6 +40,30 @@ def test_pseudonyms_keep_format_and_validity():
     assert pseudonymise(text, Feistel(b"other"))[0] != changed
 
 
+@pytest.mark.parametrize(("text", "kept"), [
+    # Made up: numbers and dates that belong to nobody.
+    ("4111 1111 1111 1111 12/27", " 12/27"), ("4111 1111 1111 1111 123", " 123"), ("4111-1111-1111-1111-123", "-123"), ("no 12 4111 1111 1111 1111", "no 12 "),
+    ("BE68 5390 0754 7034 KBC", " KBC"), ("BE68539007547034 BANK", " BANK"),
+    ("030 1234567", "0"), ("0171 2345678", "0"), ("(030) 123 45 67", "(0"), ("01712345678", "0"), ("06 12 34 56 78", "0"), ("06.12.34.56.78", "0"),
+    ("+33 6 12 34 56 78", "+33 "), ("+44 20 7946 0958", "+44 "), ("12/25/1987", ""), ("02-28-1987", ""),
+])
+def test_values_are_found_in_all_common_forms(text, kept):
+    changed, count = pseudonymise(text, Feistel(b"key"))
+    shape = lambda t: re.sub(r"\d", "9", t)
+    assert count == 1 and shape(changed) == shape(text)
+    assert changed.replace(kept, "", 1) != text.replace(kept, "", 1) and kept in changed
+
+
+def test_month_first_dates_stay_apart_from_others():
+    changed = [pseudonymise(f"01/{day}/1987", Feistel(b"key"))[0] for day in range(13, 32)]
+    assert len(set(changed)) == 19 and all(int(t[:2]) <= 12 < int(t[3:5]) for t in changed)
+
+
+@pytest.mark.parametrize("text", ["0.12345678", "05.32.2024", "13/13/2024", "00 12 34 56 78", "page 01 of 12", "2024-01"])
+def test_other_numbers_stay(text):
+    assert pseudonymise(text, Feistel(b"key")) == (text, 0)
+
+
 def test_pseudonymised_keeps_odd_rows(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in ODD_DOCUMENTS], "doc_id long, text string, n_replaced int")
     rows = pseudonyms.pseudonymised(docs, b"key").collect()
