@@ -8,7 +8,8 @@ from dataclasses import dataclass, field
 from html import unescape
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|head)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|noframes|template|svg|iframe|textarea|select|title)\b"
+    r"""(?:(?:[^>]*[\s"'])?/>|[^>]*>.*?(?:</(?P=raw)\s*>|\Z))"""
     r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<attributes>(?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S | re.I)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|style|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 TOKEN = re.compile(r"[a-z]+|[A-Z][a-z]*|[A-Z]+")
@@ -85,6 +86,8 @@ def read_page(html: str) -> list[Node]:
                 parts.append(" ")
             continue
         end_run()
+        if tag == "head":  # Its end tag may be missing; what it can hold has no text of the page.
+            continue
         if tag in ("html", "body"):
             if not closing:
                 nodes[0].groups = _groups(tag, match["attributes"], nodes[0])

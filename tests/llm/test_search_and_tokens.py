@@ -138,6 +138,16 @@ def test_main_text_of_unseen_layouts(spark):
     assert texts[4] == texts[5] == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><meta charset=utf-8><title>T</title><link rel=a href=b><body><p>Some text.",
+    "<head><title>T</title><style>p {}</style><p>Some text.",
+    "<html><head><title>T</title></head><body><svg width='1'/><iframe src='a' /><p>Some text.",
+    "<title>T</title><svg/><p>Some text.</p><svg><text>no</text></svg>",
+])
+def test_pages_without_some_end_tags_keep_their_text(page):
+    assert [text for node in main_text.read_page(page) for _, text, _ in node.texts] == ["Some text."]
+
+
 def test_nothing_is_kept_below_a_part_left_out():
     nodes = [main_text.Node("div", parent, 0, 0, []) for parent in (-1, 0, 1, 2, 0)]
     assert main_text.kept_elements(nodes, [-3, 5, -5, 2, -1]) == [False, True, False, False, False]
