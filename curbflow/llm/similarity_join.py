@@ -187,9 +187,10 @@ def _forest(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """set_id and shingles of the documents in ``wanted`` (doc_id), and of a few others.
+    """set_id and shingles of the documents in ``wanted`` (doc_id), and of a few others; one row for each set.
 
-    A bit array of fixed size tells the tasks which documents may be wanted.
+    A bit array of fixed size tells the tasks which documents may be wanted. Where many are, copies
+    of a wanted document pass, too, so equal sets are merged before they are sent on.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     words_of_bits = (wanted.select(place.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word"))
@@ -206,7 +207,8 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
             # Half of each hash is enough to tell the shingles of two sets apart.
             yield {"set_id": [_set_id(s) for s in sets], "shingles": [np.sort((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets]}
 
-    return map_rows(docs.select("text", place.alias("place")), read, "set_id long, shingles binary")
+    return (map_rows(docs.select("text", place.alias("place")), read, "set_id long, shingles binary")
+            .groupBy("set_id").agg(F.first("shingles").alias("shingles")))
 
 
 def _links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -124,6 +124,12 @@ def test_similarity_join_equals_brute_force(spark, documents, monkeypatch, long_
     assert sorted(map(tuple, found)) == _joined_by_hand(rows, 4, 85)
 
 
+def test_copies_of_a_wanted_document_give_one_set(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "FILTER_BITS", 64)
+    docs = spark.createDataFrame([(i, "the same few words in each of them") for i in range(500)], "doc_id long, text string").repartition(5)
+    assert similarity_join._whole_sets(docs, docs.where("doc_id < 200"), 4).count() == 1
+
+
 def test_similarity_join_of_nothing(spark):
     assert similarity_join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
