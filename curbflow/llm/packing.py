@@ -3,7 +3,8 @@
 Documents are packed into sequences of at most ``capacity`` tokens in bulk sweeps. A sweep sorts
 the waiting documents and the gaps of the open sequences together by size, matches each document
 with its successor gap (the smallest that holds it and is still free), settles conflicts by rank
-and updates the gaps. Long documents go first, in classes of falling length.
+and updates the gaps. Long documents go first, in classes of falling length. A class is swept until
+no gap holds any of its waiting documents; only then new sequences are opened for them.
 """
 
 from __future__ import annotations
@@ -23,8 +24,6 @@ from curbflow.session import ensure_checkpoint_dir
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
-# Sweeps over the open sequences before a class of documents opens new ones.
-SWEEPS = 2
 
 
 def length_classes(capacity: int) -> list[tuple[int, int]]:
@@ -78,22 +77,25 @@ def pack(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         return spark.range(first, first + count).select(F.col("id").alias("sequence_id"), F.lit(capacity).cast("long").alias("gap"))
 
     sequences = -(-(sizes["tokens"] or 0) // capacity)
-    gaps = empty_sequences(0, sequences)
+    gaps, largest = empty_sequences(0, sequences), capacity
     placed = [rows.select("row", F.col("length").cast("long"), F.lit(None).cast("long").alias("sequence_id")).limit(0)]
     for low, top in classes:
-        waiting, left, sweeps = rows.where((F.col("length") > low) & (F.col("length") <= top)), sizes[f"to_{top}"], 0
-        while left:
-            if sweeps >= SWEEPS:
-                opened = -(-left // (capacity // top))
-                gaps, sequences = gaps.union(empty_sequences(sequences, opened)), sequences + opened
-            matched = match_successor_gaps(waiting, gaps.where(F.col("gap") > low), top).checkpoint()
+        if not sizes[f"to_{top}"]:
+            continue
+        waiting = rows.where((F.col("length") > low) & (F.col("length") <= top))
+        while (left := waiting.agg(F.count(F.lit(1)).alias("count"), F.sum("length").alias("tokens"), F.min("length").alias("shortest"),
+                                   F.max("length").alias("longest")).first())["count"]:
+            if largest < left["shortest"]:
+                # So many are needed in any case; documents that are left over then open more.
+                opened = max(-(-left["tokens"] // capacity), -(-left["count"] // (capacity // left["shortest"])))
+                gaps, sequences, largest = gaps.union(empty_sequences(sequences, opened)), sequences + opened, capacity
+            matched = match_successor_gaps(waiting, gaps.where(F.col("gap") >= left["shortest"]), min(left["longest"], largest)).checkpoint()
             waiting, found = matched.where("sequence_id IS NULL"), matched.where("sequence_id IS NOT NULL")
             placed.append(found)
             filled = found.groupBy("sequence_id").agg(F.sum("length").alias("filled"))
             gaps = (gaps.join(filled, "sequence_id", "left").select("sequence_id", (F.col("gap") - F.coalesce("filled", F.lit(0))).alias("gap"))
                     .where("gap > 0").checkpoint())
-            before, left = left, waiting.count()
-            sweeps = sweeps + 1 if left < before else SWEEPS
+            largest = gaps.agg(F.max("gap")).first()[0] or 0
     earlier = Window.partitionBy("sequence_id").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     places = reduce(DataFrame.union, placed).select("row", "sequence_id", F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset"))
     return rows.join(places, "row").select("item.*", "sequence_id", "offset")

@@ -57,6 +57,15 @@ def test_sequences_are_filled_without_overlap(spark, capacity):
     assert rows["sequence_id"].nunique() <= -(-sum(lengths) // capacity) * 1.1 + 1
 
 
+@pytest.mark.parametrize(("shortest", "longest", "best"), [(257, 292, 858), (130, 146, 415)])
+def test_nearly_equal_lengths_fill_their_sequences(spark, shortest, longest, best):
+    choose = random.Random(1)
+    lengths = [(choose.randint(shortest, longest),) for _ in range(6000)]
+    rows = packing.pack(spark.createDataFrame(lengths, "length int"), 2048)
+    sizes = rows.groupBy("sequence_id").agg(F.sum("length").alias("filled")).toPandas()["filled"]
+    assert sizes.max() <= 2048 and len(sizes) <= best * 1.005
+
+
 def test_documents_get_the_smallest_gap_that_holds_them(spark):
     choose = random.Random(8)
     gaps = [choose.randint(1, 40) for _ in range(200)]
