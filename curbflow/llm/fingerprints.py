@@ -3,8 +3,9 @@
 A random walk reads a text: at each step it copies the character it stands on and then, by a coin
 that belongs to the step and the character, stays or moves on. All texts share the coins, so the
 walks of texts that differ by few edits fall back into step, and edit distance becomes Hamming
-distance between the copies. Long texts are walked in blocks. A fingerprint samples positions of the
-copies; bands of sampled positions find candidates, and whole fingerprints verify them.
+distance between the copies. Walks start at many places of a text, told by the characters there, so
+that an edit moves no start but those next to it. For each digit, a fingerprint samples a position of
+the walk whose first characters have the smallest hash; bands of sampled positions find candidates, and whole fingerprints verify them.
 """
 
 from __future__ import annotations
@@ -21,10 +22,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from curbflow.llm.common import read_table, text_slices
+from curbflow.llm.shingles import mixed
 from curbflow.session import ship_package
 
-BLOCK = 128
-STEPS = 320  # a walk moves on at every other step; so many take it through a block
+BLOCK = 128  # the most characters from one start to the next
+STEPS = 2 * BLOCK  # a walk moves on at every other step; so many take it through a block
+WINDOW = 16  # characters that tell whether a walk starts
+APART = 32  # characters before a start without another, but for those that BLOCK adds
 LENGTH = 256  # hexadecimal digits in a fingerprint; 0 marks a position after the end of the text
 BANDS, BAND_DIGITS = 24, 6
 FINGERPRINTED = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string,"
@@ -32,43 +36,65 @@ FINGERPRINTED = ("doc_id long, n_chars long, edited_sha256 string, fingerprint s
 
 _random = np.random.default_rng(11)
 _COINS = _random.integers(0, 2, (STEPS, 1024), np.int64)
-_POSITIONS = _random.integers(0, 2 * BLOCK, LENGTH)
+_POSITIONS = _random.integers(0, STEPS, LENGTH)
+_SALTS = _random.integers(0, 2 ** 63, LENGTH).astype(np.uint64)
 _DIGITS = _random.integers(1, 16, (LENGTH, 1024)).astype(np.uint8)
 _BAND_POSITIONS = [sorted(_random.choice(LENGTH, BAND_DIGITS, replace=False).tolist()) for _ in range(BANDS)]
 
 
-def _sampled_blocks(most: int) -> np.ndarray:
-    """For each digit and number of blocks up to ``most``, the block to sample: the one with the smallest
-    random number, so that a text which grows by a block keeps nearly all its samples."""
-    mixed = np.arange(LENGTH, dtype=np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15) + np.arange(most, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
-    for _ in range(2):
-        mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
-    smallest = np.minimum.accumulate(mixed, axis=1)
-    return np.maximum.accumulate(np.where(mixed == smallest, np.arange(most), 0), axis=1)
+def _window_hashes(symbols: np.ndarray) -> np.ndarray:
+    """A hash of the WINDOW symbols from each place on; those after the last count as 0."""
+    hashes, width = mixed(symbols.astype(np.uint64)), 1
+    while width < WINDOW:
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + np.r_[hashes[width:], np.zeros(min(width, len(hashes)), np.uint64)]
+        hashes, width = hashes ^ hashes >> np.uint64(29), 2 * width
+    return mixed(hashes)
+
+
+def _starts(hashes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Where walks start: at the begin of each text, where the hash says so, and BLOCK after the last start."""
+    inside = np.zeros(len(hashes) + 1, np.int8)
+    inside[begin] += 1
+    inside[end] -= 1
+    told = (hashes % np.uint64(BLOCK) == 0) & (np.cumsum(inside[:-1]) > 0)
+    before = np.r_[np.zeros(APART, np.int64), 0, np.cumsum(told)]
+    told &= before[APART:-1] == before[:-APART - 1]
+    told[begin] = True
+    starts = np.flatnonzero(told)
+    until = np.minimum(np.r_[starts[1:], len(hashes)], end[np.searchsorted(begin, starts, side="right") - 1])
+    count = -(-(until - starts) // BLOCK)
+    return np.repeat(starts, count) + BLOCK * (np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count))
 
 
 def fingerprints(texts: list[str]) -> np.ndarray:
     """The digits of each whole text's fingerprint, as a row of numbers from 0 to 15."""
-    blocks = np.array([-(-len(t) // BLOCK) for t in texts])
-    padded = "".join(t.ljust(n * BLOCK, "\0") for t, n in zip(texts, blocks.tolist(), strict=True))
-    characters = np.frombuffer(padded.encode("utf-32-le"), "<u4")
-    symbols = np.where(characters == 0, 0, 1 + characters % 1023).astype(np.int64)  # 0 only after the end
-    symbols = np.concatenate([symbols.reshape(-1, BLOCK), np.zeros((blocks.sum(), 1), np.int64)], axis=1).ravel()
-    begin = np.arange(blocks.sum()) * (BLOCK + 1)
-    at, end = begin.copy(), begin + BLOCK
-    copies = np.empty((STEPS, len(begin)), np.int16)
+    result = np.zeros((len(texts), LENGTH), np.uint8)
+    some = [i for i, t in enumerate(texts) if t]
+    if not some:
+        return result
+    # Zeros after each text keep it apart from the next.
+    characters = np.frombuffer("".join(texts[i] + "\0" * APART for i in some).encode("utf-32-le"), "<u4")
+    symbols = np.where(characters == 0, 0, 1 + characters % 1023).astype(np.int64)
+    lengths = np.array([len(texts[i]) for i in some])
+    end = np.cumsum(lengths + APART) - APART
+    begin = end - lengths
+    hashes = _window_hashes(symbols)
+    starts = _starts(hashes, begin, end)
+    at, last = starts.copy(), end[np.searchsorted(begin, starts, side="right") - 1]
+    copies = np.empty((STEPS, len(starts)), np.int16)
     for step in range(STEPS):
         standing = symbols[at]
         copies[step] = standing
         at += _COINS[step][standing]
-        np.minimum(at, end, out=at)
-
-    result = np.zeros((len(texts), LENGTH), np.uint8)
-    some = np.flatnonzero(blocks)
-    if len(some):
-        chosen = _sampled_blocks(blocks.max())[:, blocks[some] - 1].T + (np.cumsum(blocks) - blocks)[some, None]
-        sampled = copies[_POSITIONS, chosen]
-        result[some] = np.where(sampled > 0, _DIGITS[np.arange(LENGTH), sampled], 0)
+        np.minimum(at, last, out=at)
+
+    first, keys = np.searchsorted(starts, begin), hashes[starts]
+    number, low = np.arange(len(starts), dtype=np.uint64), np.uint64(2 ** 24 - 1)
+    for digit in range(LENGTH):
+        # The lower bits carry the walk's number, so the smallest hash names its walk.
+        smallest = np.minimum.reduceat(mixed(keys ^ _SALTS[digit]) & ~low | number, first)
+        sampled = copies[_POSITIONS[digit], (smallest & low).astype(np.int64)]
+        result[some, digit] = np.where(sampled > 0, _DIGITS[digit, sampled], 0)
     return result
 
 

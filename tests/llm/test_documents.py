@@ -78,6 +78,14 @@ def test_fingerprints_follow_edits(documents):
     assert (fingerprints.from_hex(pd.Series(fingerprints.to_hex(own))) == own).all()
 
 
+def test_fingerprints_follow_a_sentence_put_first(documents):
+    texts = ["".join(documents["text"].dropna().iloc[i:i + 12])[:20_000] for i in range(0, 120, 12)]
+    own = fingerprints.fingerprints(texts)
+    moved = fingerprints.fingerprints(["This sentence was put before all the others. " + t for t in texts])
+    assert fingerprints.likeness(own, moved).min() > 0.8 > 0.4 > np.median(fingerprints.likeness(own, np.roll(own, 1, 0)))
+    assert (fingerprints.fingerprints(texts[3:4]) == own[3]).all()
+
+
 def test_each_document_meets_the_next(spark, monkeypatch):
     rows = [(i, f"{i} " * (7 * i % 90)) for i in range(40)] + [(5, "again"), (None, None)]
     found = fingerprints.compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
