@@ -81,9 +81,10 @@ def learn_prototypes(sample: DataFrame) -> tuple[list[str], np.ndarray]:
 
 
 def identify(docs: DataFrame, languages: list[str], prototypes: np.ndarray) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to documents, from their texts alone.
+    """Add ``lang_pred``, ``score`` and ``cosine`` to documents, from their texts alone.
 
-    The score is the language's share when the cosines are weighed against each other, from 0 to 1.
+    The score is the language's share when the cosines are weighed against each other, from 0 to 1;
+    ``cosine`` is the one with the nearest prototype, null if no language was learned.
     A null text, one without letters, or any text if no language was learned, is ``und`` with score 0.
     """
 
@@ -92,16 +93,19 @@ def identify(docs: DataFrame, languages: list[str], prototypes: np.ndarray) -> D
         for part in text_slices(texts):
             vectors = profiles(texts[part])
             known = vectors.any(axis=1) & bool(languages)
-            weight = np.exp(SHARPNESS * (vectors @ prototypes.T)) if languages else np.ones((len(vectors), 1))
+            cosines = vectors @ prototypes.T if languages else np.zeros((len(vectors), 1))
+            weight = np.exp(SHARPNESS * cosines)
             best = weight.argmax(axis=1)
             rows = batch.slice(part.start, part.stop - part.start)
             yield pa.RecordBatch.from_arrays(
                 [*rows.columns, pa.array([languages[i] if k else UNKNOWN for i, k in zip(best, known, strict=True)], pa.string()),
-                 pa.array(np.where(known, weight.max(axis=1) / weight.sum(axis=1), 0.0), pa.float64())],
-                names=[*rows.schema.names, "lang_pred", "score"])
+                 pa.array(np.where(known, weight.max(axis=1) / weight.sum(axis=1), 0.0), pa.float64()),
+                 pa.array(cosines.max(axis=1), pa.float64(), mask=np.full(len(vectors), not languages))],
+                names=[*rows.schema.names, "lang_pred", "score", "cosine"])
 
-    columns = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return map_rows(docs.select(columns), predict, docs.select(columns).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema)
+    columns = [c for c in docs.columns if c not in ("lang_pred", "score", "cosine")]
+    added = {"lang_pred": F.lit(""), "score": F.lit(0.0), "cosine": F.lit(None).cast("double")}
+    return map_rows(docs.select(columns), predict, docs.select(columns).withColumns(added).schema)
 
 
 def document_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from curbflow.llm.common import map_rows, read_table, text_slices
 from curbflow.llm.page_dom import Node, node_features, read_page
 
 SAMPLED_PAGES, LONGEST = 200, 50_000
-COMPOSED_PAGES = 500
+COMPOSED_PAGES, UNWRAPPED = 1000, 0.5
 SWITCH_COST = 1.0
 
 MAIN_PARTS = ["<article>", "<article class='post'>", "<main>", "<div class='article-body'>", "<div id='content'>", "<section class='story'>", "<div class='entry-content'>", "<div class='post-text'>", "<div>"]
@@ -58,6 +58,11 @@ def compose_page(texts: list[str], choose: random.Random) -> str:
     blocks = [f"<h1>{take(2, 9)}</h1>"] if choose.random() < 0.8 else []
     for _ in range(choose.randint(1, 9)):
         blocks.append(choose.choice(["<p>{}</p>"] * 8 + ["<h2>{}</h2>", "<ul><li>{}</li></ul>", "<blockquote>{}</blockquote>", "<div>{}</div>", "<p><b>{}<br>"]).replace("{}", take(1, choose.choice([5, 40, 120]))))
+    if choose.random() < UNWRAPPED:
+        # Short and hand-written pages often hold their text directly, some without any element.
+        if choose.random() < 0.2:
+            blocks = [take(3, 60)]
+        return "".join([choose.choice(["", "", "", "<div>"]) + "<x-main>", *[other(True) for _ in range(choose.choice([0, 0, 1, 3]))], *blocks[:choose.choice([1, 1, 2, 2, 3, 12])], *[other(True) for _ in range(choose.choice([0, 0, 1, 2]))]])
     for _ in range(choose.choice([0, 0, 1, 2])):
         blocks.insert(choose.randint(0, len(blocks)), other(True))
     part = choose.choice(MAIN_PARTS)
@@ -74,7 +79,7 @@ def _labels(nodes: list[Node]) -> list[int]:
     for node in nodes[1:]:
         if node.tag in ("x-main", "x-other"):
             mark[node.parent] = 1 if node.tag == "x-main" else 2
-    state = [0] * len(nodes)
+    state = [mark[0], *[0] * (len(nodes) - 1)]
     for i, node in enumerate(nodes[1:], 1):
         state[i] = max(state[node.parent], mark[i])
     return [int(s == 1) for s in state]
@@ -99,8 +104,9 @@ def _without_marks(nodes: list[Node]) -> tuple[list[Node], list[int]]:
 
 
 def learn_elements(pages: DataFrame, seed: int = 1) -> BoostedTrees:
-    """Fit the trees on pages composed from the texts of up to SAMPLED_PAGES pages, none over LONGEST characters."""
-    sample = pages.where(F.length("html") <= LONGEST).orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLED_PAGES).select("html").collect()
+    """Fit the trees on pages composed from the texts of up to SAMPLED_PAGES pages, of which LONGEST characters are read."""
+    start = F.substring("html", 1, LONGEST).alias("html")
+    sample = pages.where("html <> ''").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLED_PAGES).select(start).collect()
     texts = [text for row in sample for node in read_page(row["html"]) for _, text, _ in node.texts if len(text) > 20] or ["No text, yet."]
     choose = random.Random(seed)
     features, labels = [], []
@@ -135,13 +141,18 @@ def kept_elements(nodes: list[Node], odds: list[float]) -> list[bool]:
     return [s == 1 for s in state]
 
 
+def is_undivided(nodes: list[Node]) -> bool:
+    """Whether nothing on a page is a link, hidden or named as a part to leave out, so that all of it is running text."""
+    return not any(node.hidden or any(node.groups[1:]) or any(linked for _, _, linked in node.texts) for node in nodes)
+
+
 def extract(pages: list[str], trees: BoostedTrees) -> list[str]:
     """The main text of each page: its blocks in page order, parted by an empty line."""
     read = [read_page(html) for html in pages]
     odds = trees.logits(np.array([row for nodes in read for row in node_features(nodes)])).tolist() if read else []
     texts, at = [], 0
     for nodes in read:
-        keep = kept_elements(nodes, odds[at:at + len(nodes)])
+        keep = [True] * len(nodes) if is_undivided(nodes) else kept_elements(nodes, odds[at:at + len(nodes)])
         at += len(nodes)
         texts.append("\n\n".join(text for _, text in sorted((place, text) for node, k in zip(nodes, keep, strict=True) if k for place, text, _ in node.texts)))
     return texts

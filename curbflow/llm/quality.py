@@ -141,9 +141,15 @@ def predict(weights: Weights, texts: list[str]) -> np.ndarray:
 
 
 def learn_quality(labelled: DataFrame, docs: DataFrame) -> Weights:
-    """Fit on up to TEXTS_PER_LABEL texts of each label of ``labelled`` (doc_id, quality), none over LONGEST characters."""
-    sample = sample_per_label(labelled, docs, "quality", TEXTS_PER_LABEL).where(F.length("text") <= LONGEST)
-    rows = sorted(sample.collect())
+    """Fit on up to TEXTS_PER_LABEL texts of each label of ``labelled`` (doc_id, quality), of long ones on LONGEST characters.
+
+    Raises an error if there are documents but not texts of both labels, for nothing could be learned then.
+    """
+    start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - LONGEST, F.lit(1)))
+    part = F.substring("text", start.cast("int"), F.lit(LONGEST)).alias("text")
+    rows = sorted(sample_per_label(labelled, docs, "quality", TEXTS_PER_LABEL).select("label", part).collect())
+    if {row["label"] for row in rows} < {0, 1} and not docs.isEmpty():
+        raise ValueError("learning quality needs texts labelled 0 and texts labelled 1")
     return fit([row["text"] for row in rows], [row["label"] for row in rows])
 
 

@@ -204,8 +204,7 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
         texts = [t or "" for t in batch.column("text").to_pylist()]
         for part in text_slices(texts):
             sets = shingle_sets(texts[part], words)
-            # Half of each hash is enough to tell the shingles of two sets apart.
-            yield {"set_id": [_set_id(s) for s in sets], "shingles": [np.sort((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets]}
+            yield {"set_id": [_set_id(s) for s in sets], "shingles": [s.tobytes() for s in sets]}
 
     return (map_rows(docs.select("text", place.alias("place")), read, "set_id long, shingles binary")
             .groupBy("set_id").agg(F.first("shingles").alias("shingles")))
@@ -221,7 +220,7 @@ def _links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("set_id")
         ids = rows["set_id"].to_numpy()
-        root = _forest([np.frombuffer(s, np.uint32) for s in rows["shingles"]], percent)
+        root = _forest([np.frombuffer(s, np.uint64) for s in rows["shingles"]], percent)
         return pd.DataFrame({"a": ids, "b": ids[root]})[root != np.arange(len(root))]
 
     return pairs.groupBy("list", "i", "j").applyInPandas(link, "a long, b long")

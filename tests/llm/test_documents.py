@@ -157,3 +157,22 @@ def test_quality_of_held_out_texts(spark, sf001):
     assert (found["quality"] == found["predicted"]).mean() > 0.95
     odd = quality.score_quality(spark.createDataFrame(ODD_DOCUMENTS, "doc_id long, text string"), weights).collect()
     assert len(odd) == 6 and all(0 <= r["score"] <= 1 for r in odd)
+
+
+def test_long_texts_just_above_and_below_the_limit(spark):
+    # 85 percent of 100,000 shingles are common to two sets if the last words of 8,108 or fewer differ.
+    words = [f"w{i}" for i in range(100_003)]
+    change = lambda n, mark: words[:100_003 - n] + [f"{mark}{i}" for i in range(n)]
+    rows = [(i, " ".join(w)) for i, w in enumerate([words, change(8105, "a"), change(8112, "b")])]
+    found = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(tuple(r) for r in similarity_join.similar_documents(found, 4, 85).collect()) == [(0, 100_000, 0), (1, 100_000, 0), (2, 100_000, 2)]
+
+
+def test_quality_learns_from_long_texts_and_needs_both_labels(spark):
+    good, bad = "The cat sat on the mat. ", "$$$ &&& %%% ### "
+    docs = spark.createDataFrame([(i, (bad if i % 2 else good) * 3000) for i in range(40)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "1 - doc_id % 2 as quality")
+    found = quality.score_quality(docs, quality.learn_quality(labels, docs)).collect()
+    assert all(r["predicted"] == 1 - r["doc_id"] % 2 for r in found)
+    with pytest.raises(ValueError, match="labelled"):
+        quality.learn_quality(labels.where("quality = 1"), docs)

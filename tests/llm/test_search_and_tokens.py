@@ -160,3 +160,11 @@ def test_pages_without_some_end_tags_keep_their_text(page):
 def test_nothing_is_kept_below_a_part_left_out():
     nodes = [main_text.Node("div", parent, 0, 0, []) for parent in (-1, 0, 1, 2, 0)]
     assert main_text.kept_elements(nodes, [-3, 5, -5, 2, -1]) == [False, True, False, False, False]
+
+
+def test_short_and_unwrapped_pages_keep_their_text(spark):
+    paragraph = "The cat sat on the mat, and then it went out for the rest of the day."
+    pages = ["<body>" + f"<p>{paragraph}</p>" * n for n in (1, 3, 10)] + [f"<html><body><h1>News</h1><p>{paragraph}</p></body></html>", paragraph, "<nav><a href='/'>Home</a></nav>"]
+    table = spark.createDataFrame([(i, "u", page) for i, page in enumerate(pages)] + [(i, "u", f"<p>{paragraph * 1000}") for i in range(10, 30)], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in main_text.main_texts(table, main_text.learn_elements(table)).collect()}
+    assert [found[i] for i in range(6)] == ["\n\n".join([paragraph] * n) for n in (1, 3, 10)] + [f"News\n\n{paragraph}", paragraph, ""]
