@@ -13,26 +13,40 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbflow.llm.common import read_table, tokenizer_file
-from curbflow.llm.language import UNKNOWN, document_languages
+from curbflow.llm.language import DIMENSIONS, document_languages
 from curbflow.llm.packing import packed_documents
 from curbflow.llm.pseudonyms import pseudonymised, session_key
 from curbflow.llm.quality import learn_quality, score_quality
 from curbflow.llm.similarity_join import similar_documents
 from curbflow.session import ensure_checkpoint_dir
 
-LEAST_LANGUAGE_SHARE = 0.4
+CHANCE = DIMENSIONS ** -0.5  # the cosine of two unrelated profiles, by size
+
+
+def _beside(docs: DataFrame) -> DataFrame:
+    """doc_id, text and the other columns in one, so that no name clashes with what a stage finds out."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("others"))
+
+
+def _columns(docs: DataFrame, names: list[str]) -> DataFrame:
+    return docs.select(*[F.col(c) if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in names])
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality network, fitted to the labels of ``data_dir``, rejects."""
     weights = learn_quality(read_table(spark, data_dir, "labels"), docs)
-    return score_quality(docs, weights).where("predicted = 1").select(docs.columns)
+    return _columns(score_quality(_beside(docs), weights).where("predicted = 1"), docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters or with no clear language; fill in a missing ``lang``."""
-    found = document_languages(docs, docs).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SHARE))
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drop documents without letters and those no nearer to any language than chance; fill in a missing ``lang``.
+
+    If no document has a ``lang``, all with letters stay.
+    """
+    found = document_languages(_beside(docs), docs)
+    kept = found.where(F.coalesce(F.col("cosine") > CHANCE, F.col("text").rlike(r"\p{L}")))
+    language = F.coalesce(F.col("others.lang"), F.when(F.col("cosine").isNotNull(), F.col("lang_pred")))
+    return _columns(kept.withColumn("others", F.col("others").withField("lang", language)), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
