@@ -26,7 +26,7 @@ from curbflow.llm.shingles import mixed
 FEATURE_BITS = 18
 STARTS = (3, 5)  # letters at the start of a word that count as features, besides the whole word
 FEW_WORDS = 20  # shorter texts are weighed as if they had so many more words
-TOXIC_TEXTS, OTHER_TEXTS, SAMPLED_CHARS = 2000, 4000, 10_000  # the most that a fit looks at
+TOXIC_TEXTS, OTHER_TEXTS, SAMPLED_CHARS = 1500, 3000, 5000  # the most that a fit looks at
 USUAL_PRIOR = 0.1
 LONGEST_PIECE = 1_000_000
 RARE, LEAST_CONTRAST = 6, 1.2
@@ -60,13 +60,25 @@ def word_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([(mixed(h) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64) for h in hashes], axis=1), bounds
 
 
+def _feature_uses(texts: list[str]) -> tuple[np.ndarray, ...]:
+    """The words of each text, and (text, feature, uses) for each feature it has."""
+    words, pairs, uses, done = [], [], [], 0
+    for part in text_slices(texts, 300_000):
+        features, bounds = word_features(texts[part])
+        words.append(np.diff(bounds))
+        text = done + np.repeat(np.arange(len(words[-1])), words[-1])
+        found, count = np.unique(features + (text << FEATURE_BITS)[:, None], return_counts=True)
+        pairs.append(found)
+        uses.append(count.astype(np.int32))
+        done += len(words[-1])
+    found = np.concatenate(pairs)
+    return np.concatenate(words), (found >> FEATURE_BITS).astype(np.int32), (found & 2 ** FEATURE_BITS - 1).astype(np.int32), np.concatenate(uses)
+
+
 def fit(toxic: list[str], unlabelled: list[str], prior: float) -> np.ndarray:
     """Weights of all features and, at the end, the threshold. ``prior`` is the share of toxic texts among the unlabelled."""
-    features, bounds = word_features(toxic + unlabelled)
     texts, n_toxic = len(toxic) + len(unlabelled), len(toxic)
-    words = np.diff(bounds)
-    pairs, uses = np.unique(features + (np.repeat(np.arange(texts), words) << FEATURE_BITS)[:, None], return_counts=True)
-    text, feature = pairs >> FEATURE_BITS, pairs & 2 ** FEATURE_BITS - 1
+    words, text, feature, uses = _feature_uses(toxic + unlabelled)
     # How much more often toxic texts use a feature than its use elsewhere lets expect; features used alike are left out.
     expected = np.bincount(feature[text >= n_toxic], uses[text >= n_toxic], 2 ** FEATURE_BITS) * words[:n_toxic].sum() / max(1, words[n_toxic:].sum())
     contrast = np.log((np.bincount(feature[text < n_toxic], uses[text < n_toxic], 2 ** FEATURE_BITS) + RARE) / (expected + RARE))
