@@ -158,19 +158,27 @@ def split_cutoff(signal: DataFrame, q: float = TRAIN_QUANTILE):
     return F.timestamp_micros((exact_quantile(secs, "_s", q) * 1e6).cast("long"))
 
 
-def target_encodings(signal: DataFrame, cutoff) -> DataFrame:
-    """Training-period mean count per (junction, hour) and (junction, weekday); unseen keys get roll24."""
-    train = signal.filter(date_instant() <= cutoff)
-    jh = train.groupBy("junction_name", "hour").agg(F.avg("count").alias("junc_hour_mean"))
-    jd = train.groupBy("junction_name", "weekday").agg(F.avg("count").alias("junc_dow_mean"))
+def training_means(train: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Mean count per (junction, hour) and per (junction, weekday) of training rows."""
+    return (train.groupBy("junction_name", "hour").agg(F.avg("count").alias("junc_hour_mean")),
+            train.groupBy("junction_name", "weekday").agg(F.avg("count").alias("junc_dow_mean")))
+
+
+def attach_means(signal: DataFrame, by_hour: DataFrame, by_weekday: DataFrame) -> DataFrame:
+    """Attach training means; unseen keys get roll24."""
     return (
-        signal.join(jh, ["junction_name", "hour"], "left")
-        .join(jd, ["junction_name", "weekday"], "left")
+        signal.join(by_hour, ["junction_name", "hour"], "left")
+        .join(by_weekday, ["junction_name", "weekday"], "left")
         .withColumn("junc_hour_mean", F.coalesce(F.col("junc_hour_mean"), F.col("roll24")))
         .withColumn("junc_dow_mean", F.coalesce(F.col("junc_dow_mean"), F.col("roll24")))
     )
 
 
+def target_encodings(signal: DataFrame, cutoff) -> DataFrame:
+    """Training-period mean count per (junction, hour) and (junction, weekday); unseen keys get roll24."""
+    return attach_means(signal, *training_means(signal.filter(date_instant() <= cutoff)))
+
+
 def calendar_features(df: DataFrame) -> DataFrame:
     return (
         df.withColumn("weekend", F.when(F.col("weekday") >= 5, F.lit(1)).otherwise(F.lit(0)))
@@ -195,16 +203,19 @@ FEATURES_A = [
 ]
 
 
-def hourly_feature_table(scored: DataFrame, min_records: int = MIN_JUNCTION_RECORDS) -> DataFrame:
-    """Signal rows of the dense grid with all Model A features, the count and the train/test split."""
+def dense_features(scored: DataFrame, min_records: int = MIN_JUNCTION_RECORDS) -> DataFrame:
+    """Every hour of the dense grid with its descriptors, lags, rolling statistics and daily rank."""
     profile = hourly_record_profile(rich_junction_records(scored, min_records)).checkpoint(eager=True)
     grid = dense_grid(profile).drop(*DESCRIPTORS).join(profile.select(*KEY, *DESCRIPTORS), list(KEY), "left")
-    full = daily_count_rank(ewm_feature(lag_rolling(fill_descriptors(grid)))).checkpoint(eager=True)
+    return daily_count_rank(ewm_feature(lag_rolling(fill_descriptors(grid)))).checkpoint(eager=True)
+
+
+def hourly_feature_table(scored: DataFrame, min_records: int = MIN_JUNCTION_RECORDS) -> DataFrame:
+    """Signal rows of the dense grid with all Model A features, the count and the train/test split."""
+    full = dense_features(scored, min_records)
     signal = signal_filter(full).checkpoint(eager=True)
     cutoff = split_cutoff(signal)
-    enc = target_encodings(signal, cutoff)
-    codes = junction_codes(full)
-    table = calendar_features(enc).join(codes, "junction_name", "left")
+    table = calendar_features(target_encodings(signal, cutoff)).join(junction_codes(full), "junction_name", "left")
     return table.withColumn("split", F.when(date_instant() <= cutoff, F.lit("train")).otherwise(F.lit("test")))
 
 

@@ -43,16 +43,20 @@ def fit_side_by_side(rows: DataFrame, settings: list[dict], loss: str, patience:
     ``rows`` has fits, features, label, weight and valid. The valid rows choose the number of trees;
     with ``refit`` the model is then fitted again with that number on all its rows. An entry
     ``rounds`` in the settings fixes the number instead. A fit without rows gives a model that
-    predicts one constant.
+    predicts one constant. The same rows give the same models, in whatever order they come.
     """
     ship_package(rows.sparkSession)
     total = rows.count()
-    sampled = rows.sample(fit_rows / total, seed=42) if total > fit_rows else rows
+    rows = rows.select("fits", vector_to_array("features").alias("x"), "label", "weight", "valid")
+    share = F.pmod(F.xxhash64(F.lit(42), "x", "label"), F.lit(2 ** 30)) / F.lit(2.0 ** 30)
+    sampled = rows.where(share < fit_rows / total) if total > fit_rows else rows
 
     def fit(key: tuple, table: pd.DataFrame) -> pd.DataFrame:
         chosen = DEFAULTS | settings[key[0]]
         x, y, weight = np.stack(table["x"].to_numpy()), table["label"].to_numpy(float), table["weight"].to_numpy(float)
         valid, everything = table["valid"].to_numpy(bool), np.zeros(len(y), bool)
+        order = np.lexsort((valid, weight, y, *x.T))
+        x, y, weight, valid = x[order], y[order], weight[order], valid[order]
         rounds = int(chosen.get("rounds", 0))
         if not rounds and not valid.all():
             model = boosted_trees.fit(x, y, weight, valid, loss, chosen, MAX_ROUNDS, patience)
@@ -62,7 +66,7 @@ def fit_side_by_side(rows: DataFrame, settings: list[dict], loss: str, patience:
         return pd.DataFrame({"fit": [key[0]], "model": [pickle.dumps(model)]})
 
     # More partitions than fits, so that few fits share a task.
-    each = (sampled.select(F.explode("fits").alias("fit"), vector_to_array("features").alias("x"), "label", "weight", "valid")
+    each = (sampled.select(F.explode("fits").alias("fit"), "x", "label", "weight", "valid")
             .repartition(4 * len(settings), "fit"))
     models = {r["fit"]: pickle.loads(r["model"]) for r in each.groupBy("fit").applyInPandas(fit, "fit int, model binary").collect()}
     return [models.get(i, BoostedTrees(loss, 0.0, [])) for i in range(len(settings))]

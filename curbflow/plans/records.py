@@ -12,7 +12,7 @@ from curbflow.operators.economics import collection_rate as collection_rate_op
 from curbflow.operators.scoring import IMPACT_COLUMNS, SCORED_COLUMNS, add_fines, parse_offence_lists, score_violations
 from curbflow.plans.common import output_dir, scored
 from curbflow.sources.sinks import write_parquet
-from curbflow.sources.tables import read_violations
+from curbflow.sources.tables import read_violations, read_violations_csv
 
 
 def scored_violations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -25,6 +25,13 @@ def scored_violations(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(path).select(*SCORED_COLUMNS)
 
 
+def scored_from_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Stage 0 from a raw CSV export: score every record and overwrite the scored table."""
+    path = output_dir(spark, "scored", out_dir)
+    write_parquet(score_violations(read_violations_csv(spark, csv_path)), path)
+    return spark.read.parquet(path).select(*SCORED_COLUMNS)
+
+
 def record_impact_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised vehicle and junction, weight, location flags, proximity, time factor and cis per ticket."""
     return scored(spark, data_dir).select(*IMPACT_COLUMNS)

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VIOLATION_FIELDS = [
@@ -84,13 +85,30 @@ def read_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
                               "restriction_scenarios")
 
 
+#: Texts that stand for a missing value in an exported file.
+NULL_TEXTS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
+
+
+def _from_text(field: T.StructField, text: Column) -> Column:
+    """A field of a file as its declared type; null where it doesn't fit. Whole numbers may be written as 8.0."""
+    if field.dataType not in (T.IntegerType(), T.LongType()):
+        return text.try_cast(field.dataType)
+    number = text.try_cast("decimal(38,6)")
+    return F.coalesce(text.try_cast(field.dataType), F.when(number == F.floor(number), number.try_cast(field.dataType)))
+
+
 def read_violations_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The ticket export as CSV with a header; columns are found by name and may come in any order.
+    """The ticket export as UTF-8 CSV files with a header; columns are found by name and may come in any order.
 
-    Quoted fields may hold commas. A value that doesn't fit its column's type becomes null.
+    White space, commas, quotes and line breaks inside quoted fields are kept. NULL_TEXTS and values
+    that don't fit their column's type become null. As a field may hold line breaks, one task reads
+    each file, so write large exports as many files.
     """
-    df = spark.read.option("header", True).option("escape", '"').csv(path)
+    df = spark.read.option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"').csv(path)
+    # Spreadsheets may put a byte order mark before the first name.
+    df = df.toDF(*[name.lstrip("\ufeff") for name in df.columns])
     missing = [name for name in RAW_COLUMNS if name not in df.columns]
     if missing:
         raise MissingColumnError(f"violations csv lacks declared column(s): {', '.join(missing)}")
-    return df.select(*[df[f.name].try_cast(f.dataType).alias(f.name) for f in VIOLATION_FIELDS])
+    fields = {f.name: F.when(~df[f.name].isin(*NULL_TEXTS), df[f.name]) for f in VIOLATION_FIELDS}
+    return df.select(*[_from_text(f, fields[f.name]).alias(f.name) for f in VIOLATION_FIELDS])
