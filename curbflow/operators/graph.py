@@ -1,19 +1,19 @@
 """Stage 2 graph: directed spillover edges and weighted PageRank centrality.
 
-The graph is kept as two DataFrames, nodes and edges. PageRank is a loop of one join and one
-grouped sum per round over the edges; only the convergence error (a scalar) reaches the driver,
-and lineage is cut with ``checkpoint`` every round.
+The graph is kept as two DataFrames, nodes and edges. PageRank runs several rounds in one job, each a
+join and a grouped sum over the edges; only sums over all nodes reach the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.numeric import round_half_even
 
 DAMPING = 0.85
 MAX_ROUNDS = 100
+ROUNDS_PER_JOB = 10
 TOLERANCE = 1e-6
 
 
@@ -41,53 +41,53 @@ def pagerank(nodes: DataFrame, edges: DataFrame, node_col: str = "id", damping:
              fixed_rounds: int | None = None) -> DataFrame:
     """Weighted PageRank with uniform start and teleport, and dangling mass spread evenly.
 
-    Out-weights are normalised per source. The loop stops when the L1 change is below N * tol, or
-    after ``max_rounds``; ``fixed_rounds`` runs exactly that many rounds instead. Returns
-    (``node_col``, centrality).
+    Out-weights are normalised per source. The result is that of the first round whose L1 change is
+    below N * tol, or of round ``max_rounds``; ``fixed_rounds`` takes exactly that many instead.
+    Returns (``node_col``, centrality).
+
+    What a round adds evenly to all nodes depends on a sum over the nodes, which would need a job for
+    each round. But rounds are linear: each node keeps what reaches it when one unit starts at every
+    node and moves 0, 1, 2 ... steps. All ranks are weighted sums of these parts, and the weights
+    follow from their totals. So several rounds run in one job, each a join and an aggregate.
     """
     ids = nodes.select(F.col(node_col).alias("node")).distinct()
     n_nodes = ids.count()
     if n_nodes == 0:
         return nodes.sparkSession.createDataFrame([], f"{node_col} string, centrality double")
     out_w = edges.groupBy("source").agg(F.sum("weight").alias("_ow"))
-    trans = (
-        edges.join(out_w, "source")
-        .select("source", "target", (F.col("weight") / F.col("_ow")).alias("p"))
-        .checkpoint(eager=True)
-    )
-    flags = ids.join(out_w.select(F.col("source").alias("node"), F.lit(False).alias("_has_out")), "node", "left")
-    rank = flags.select("node", F.col("_has_out").isNull().alias("dangling"),
-                        F.lit(1.0 / n_nodes).alias("pr")).checkpoint(eager=True)
-    dangling_mass = rank.agg(F.sum(F.when(F.col("dangling"), F.col("pr")).otherwise(0.0))).first()[0] or 0.0
-    rounds = fixed_rounds if fixed_rounds is not None else max_rounds
-    for r in range(rounds):
-        src = rank.select(F.col("node").alias("source"), "pr")
-        contrib = (
-            trans.join(src, "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("pr") * F.col("p")).alias("_c"))
-        )
-        prev = rank.select("node", "dangling", F.col("pr").alias("_old"))
-        new_rank = (
-            prev.join(contrib, "node", "left")
-            .select(
-                "node", "dangling", "_old",
-                (F.lit(damping) * (F.coalesce(F.col("_c"), F.lit(0.0)) + F.lit(dangling_mass / n_nodes))
-                 + F.lit((1.0 - damping) / n_nodes)).alias("pr"),
-            )
-        )
-        new_rank = new_rank.cache()
-        # one pass gives both the convergence error and the dangling mass of the next round
-        stats = new_rank.agg(
-            F.sum(F.abs(F.col("pr") - F.col("_old"))).alias("err"),
-            F.sum(F.when(F.col("dangling"), F.col("pr")).otherwise(0.0)).alias("dm"),
-        ).first()
-        # the rank table feeds two branches of the next round, so the plan would double every
-        # round; a checkpoint (written from the cached round) gives the next round a fresh leaf
-        stored = new_rank.checkpoint(eager=True)
-        new_rank.unpersist()
-        rank = stored.select("node", "dangling", "pr")
-        dangling_mass = stats["dm"] or 0.0
-        if fixed_rounds is None and stats["err"] is not None and stats["err"] < n_nodes * tol:
-            break
-    return rank.select(F.col("node").alias(node_col), F.col("pr").alias("centrality"))
+    moves = edges.join(out_w, "source").select("source", F.col("target").alias("node"), (F.lit(damping) * F.col("weight") / F.col("_ow")).alias("p"))
+    # Each node also passes its own parts on to itself.
+    keeps = ids.select(F.col("node").alias("source"), "node", F.lit(None).cast("double").alias("p"))
+    steps = moves.join(ids, "node", "left_semi").select("source", "node", "p").unionByName(keeps).checkpoint(eager=True)
+    parts = ids.join(out_w.select(F.col("source").alias("node"), F.lit(False).alias("_out")), "node", "left").select(
+        "node", F.col("_out").isNull().alias("dangling"), F.array(F.lit(1.0)).alias("parts"))
+
+    last = fixed_rounds if fixed_rounds is not None else max_rounds
+    weights, done = [[1.0 / n_nodes]], 0
+    while done < last:
+        ahead = min(ROUNDS_PER_JOB, last - done)
+        for _ in range(ahead):
+            own = F.col("p").isNull()
+            parts = (steps.join(parts.withColumnRenamed("node", "source"), "source").groupBy("node").agg(
+                F.first(F.when(own, F.struct("dangling", "parts")), ignorenulls=True).alias("_own"),
+                F.sum(F.when(own, 0.0).otherwise(F.col("p") * F.element_at("parts", -1))).alias("_next"))
+                .select("node", "_own.dangling", F.array_append("_own.parts", F.col("_next")).alias("parts")))
+        parts = parts.checkpoint(eager=True)
+        done += ahead
+        totals = parts.where("dangling").agg(*[F.sum(F.col("parts")[k]) for k in range(done)]).first()
+        while len(weights) <= done:
+            held = sum(w * (t or 0.0) for w, t in zip(weights[-1], totals))
+            weights.append([(1.0 - damping + damping * held) / n_nodes, *weights[-1]])
+        if fixed_rounds is None:
+            rounds = range(done - ahead + 1, done + 1)
+            changes = parts.agg(*[F.sum(F.abs(_weighted(weights[r]) - _weighted(weights[r - 1]))) for r in rounds]).first()
+            settled = [r for r, change in zip(rounds, changes) if change < n_nodes * tol]
+            if settled:
+                last = done = settled[0]
+    return parts.select(F.col("node").alias(node_col), _weighted(weights[last]).alias("centrality"))
+
+
+def _weighted(weights: list[float]) -> Column:
+    """The sum of a node's first parts, each times its weight."""
+    pairs = F.zip_with(F.slice("parts", 1, len(weights)), F.array(*[F.lit(w) for w in weights]), lambda part, weight: part * weight)
+    return F.aggregate(pairs, F.lit(0.0), lambda total, x: total + x)

@@ -46,6 +46,7 @@ def cell_scores(scored: DataFrame, grid: float = GRID_DEG) -> DataFrame:
         F.mode("hour_ist", True).alias("peak_hour"),
         F.mode("vehicle_type", True).alias("top_vehicle"),
         F.mode("police_station", True).alias("police_station"),
+        F.max("near_junction").alias("near_junction"),
     )
     agg = agg.withColumn(
         "persistence",
@@ -77,7 +78,7 @@ def repeat_hotspots(scored: DataFrame, grid: float = GRID_DEG) -> DataFrame:
     return ranked.withColumn("hotspot_rank", F.col("hotspot_rank").cast("int")).select(
         "grid_id", "cell_y", "cell_x", "total_viol", "avg_cis", "max_cis", "weeks_active", "months_active",
         F.col("peak_hour").cast("int").alias("peak_hour"), "top_vehicle", "police_station", "persistence",
-        "hotspot_score", "hotspot_rank", "tier",
+        "hotspot_score", "hotspot_rank", "tier", "near_junction",
     )
 
 

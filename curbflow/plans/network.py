@@ -28,13 +28,12 @@ def spillover_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges_op(pairs_within_radius(centroids_op(s)), standin_stress(hourly_counts(s)))
 
 
-def spillover_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted PageRank of every junction with coordinates, with its stress and ticket total."""
+def _centrality(spark: SparkSession, data_dir: str, fixed_rounds: int | None = None) -> DataFrame:
     s = scored(spark, data_dir)
     hourly = hourly_counts(s).checkpoint(eager=True)
     stress = standin_stress(hourly).checkpoint(eager=True)
     totals = hourly.groupBy("junction_name").agg(F.sum("count").alias("total_violations"))
-    centroids, _, ranks = spillover(centroids_op(s).checkpoint(eager=True), stress)
+    centroids, _, ranks = spillover(centroids_op(s).checkpoint(eager=True), stress, fixed_rounds=fixed_rounds)
     return (
         centroids.select("junction_name")
         .join(stress, "junction_name", "left")
@@ -49,6 +48,16 @@ def spillover_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spillover_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted PageRank of every junction with coordinates, with its stress and ticket total."""
+    return _centrality(spark, data_dir)
+
+
+def spillover_centrality_fixed_rounds(spark: SparkSession, data_dir: str, rounds: int = 100) -> DataFrame:
+    """The same after exactly ``rounds`` rounds, so that runs on other systems can be compared with it."""
+    return _centrality(spark, data_dir, rounds)
+
+
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nodes, directed edges and the highest centrality of the spillover graph."""
     s = scored(spark, data_dir)

@@ -86,7 +86,8 @@ def stage3_priorities(spark, data_dir, out):
     pri = planning.priority_ranking(planning.junction_profile(s), st, cent).checkpoint(eager=True)
     zones = planning.top_zones(pri)
     tours = planning.patrol_tours(zones).checkpoint(eager=True)
-    routed = planning.routed_priorities(pri, planning.officer_routes(tours, zones))
+    peaks = _stress(spark, out).select("junction_name", "historical_peak_stress")
+    routed = planning.routed_priorities(pri, planning.officer_routes(tours, zones), peaks)
     write_parquet(routed, _p(out, "priorities"))
     write_csv_report(spark.read.parquet(_p(out, "priorities")), _p(out, "enforcement_priorities_csv"), ["rank"])
 

@@ -289,3 +289,16 @@ def test_feed_upsert_latest_message_wins(spark):
     assert cur[2]["source"] == "export"
     st = {r["violation_id"]: r for r in latest_status(widen(feed)).collect()}
     assert st[1]["messages"] == 2 and st[1]["validated"] is True and st[3]["validated"] is False
+
+
+def test_pagerank_after_a_fixed_number_of_rounds(spark):
+    # d has no outgoing edge, e no edge at all.
+    edges = [("a", "b", 1.0), ("a", "c", 3.0), ("b", "c", 1.0), ("c", "a", 2.0), ("c", "d", 2.0)]
+    nodes = spark.createDataFrame([(n,) for n in "abcde"], "id string")
+    for rounds in (0, 1, 13):
+        rank = dict.fromkeys("abcde", 0.2)
+        for _ in range(rounds):
+            lost = rank["d"] + rank["e"]
+            rank = {n: 0.03 + 0.85 * (lost / 5 + sum(rank[s] * w / sum(x for a, _, x in edges if a == s) for s, t, w in edges if t == n)) for n in rank}
+        found = graph.pagerank(nodes, spark.createDataFrame(edges, "source string, target string, weight double"), fixed_rounds=rounds).collect()
+        assert {r["id"]: round(r["centrality"], 12) for r in found} == {n: round(v, 12) for n, v in rank.items()}
