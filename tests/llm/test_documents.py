@@ -1,9 +1,11 @@
 """Privacy, fingerprints, near duplicates, languages and quality of documents."""
 
+import random
 import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from curbflow.llm import fingerprints, language, pseudonyms, quality, similarity_join
@@ -75,7 +77,7 @@ def test_fingerprints_follow_edits(documents):
     own = fingerprints.fingerprints(texts)
     moved = fingerprints.fingerprints([t[:100] + "zq" + t[100:] for t in texts])
     assert np.median(fingerprints.likeness(own, moved)) > 0.6 > 0.4 > np.median(fingerprints.likeness(own, np.roll(own, 1, 0)))
-    assert (fingerprints.from_hex(pd.Series(fingerprints.to_hex(own))) == own).all()
+    assert (fingerprints._digits(pa.array(fingerprints._packed(own))) == own).all()
 
 
 def test_fingerprints_follow_a_sentence_put_first(documents):
@@ -93,13 +95,38 @@ def test_each_document_meets_the_next(spark, monkeypatch):
     sha = fingerprints.hashlib.sha256
     expected = sorted(sha(fingerprints.edited(a, b).encode()).hexdigest() for (_, a), (_, b) in zip(ordered, ordered[1:] + ordered[:1], strict=True))
     assert sorted(found["edited_sha256"]) == expected
-
-
-def test_bands_find_copies(spark):
-    texts = ["the first of the many texts " * 9, "an other one that is not alike " * 8]
-    rows = list(zip(range(4), fingerprints.to_hex(fingerprints.fingerprints([texts[0], texts[1], texts[0] + "x", texts[1]])), strict=True))
-    pairs = fingerprints.near_duplicates(spark.createDataFrame(rows, "doc_id long, fingerprint string")).collect()
-    assert {(r["doc_id"], r["other_id"]) for r in pairs} == {(2, 0), (3, 1)}
+    assert (found["class_id"].isna() == found["doc_id"].isna()).all() and (found["class_id"].dropna() <= found["doc_id"].dropna()).all()
+
+
+@pytest.mark.parametrize("block_rows", [200, 3])
+def test_bands_and_verification_find_planted_copies(spark, documents, monkeypatch, block_rows):
+    monkeypatch.setattr(fingerprints, "BLOCK_ROWS", block_rows)
+    texts = [t for t in documents["text"].dropna().drop_duplicates() if len(t) > 300]
+    others = [" ".join(random.Random(i).sample(texts[i % 50].split(), 40)) for i in range(300)]
+    # Each of the first texts gets an exact copy, one with a phrase put in, and one with a few words left out.
+    rows = list(enumerate(texts[:40] + others))
+    for i, text in enumerate(texts[:40]):
+        words = text.split()
+        rows += [(1000 + i, text), (2000 + i, "Put first. " + text), (3000 + i, " ".join(words[:20] + words[22:]))]
+    rows += [(5000, None), (5001, ""), (None, texts[0])]
+    found = {r["doc_id"]: r["class_id"] for r in fingerprints.near_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(1000 + i in found for i in range(40)) and found[5001] == 5000
+    classes = found | {i: found.get(i, i) for i, _ in rows if i is not None}
+    own = fingerprints.fingerprints([t or "" for _, t in rows])
+    near = [(a, b) for b in range(340, 460) for a in [(rows[b][0] or 0) % 1000] if fingerprints.likeness(own[a], own[b]) >= fingerprints.NEAR]
+    assert np.mean([classes[rows[a][0]] == classes[rows[b][0]] for a, b in near]) > 0.9 and len(near) > 60
+    assert np.mean([i in found for i in range(40, 340)]) < 0.02
+
+
+def test_walks_equal_plain_ones():
+    text, step_of = "A small text, walked by hand." * 3, fingerprints._COINS
+    symbols = [1 + ord(c) % 1023 for c in text] + [0]
+    at, copies = 0, []
+    for step in range(fingerprints.STEPS):
+        copies.append(symbols[at])
+        at = min(at + int(step_of[step][symbols[at]]), len(text))
+    digits = [int(fingerprints._DIGITS[d, copies[p]]) if copies[p] else 0 for d, p in enumerate(fingerprints._POSITIONS)]
+    assert fingerprints.BLOCK > len(text) and fingerprints.fingerprints([text])[0].tolist() == digits
 
 
 def test_components_are_named_by_their_smallest_node(spark):
