@@ -79,12 +79,15 @@ def _w():
 
 
 def fill_descriptors(grid: DataFrame, columns=DESCRIPTORS) -> DataFrame:
-    """Forward fill, then backward fill, each descriptor within its junction in time order."""
+    """Forward fill, then backward fill, each descriptor within its junction in time order.
+
+    Both fills look back, the second one in reversed order, so that time grows with the length of a series.
+    """
     fwd = _w().rowsBetween(Window.unboundedPreceding, 0)
-    bwd = _w().rowsBetween(0, Window.unboundedFollowing)
+    bwd = Window.partitionBy("junction_name").orderBy(F.desc("date"), F.desc("hour")).rowsBetween(Window.unboundedPreceding, 0)
     out = grid
     for c in columns:
-        out = out.withColumn(c, F.coalesce(F.last(c, ignorenulls=True).over(fwd), F.first(c, ignorenulls=True).over(bwd)))
+        out = out.withColumn(c, F.coalesce(F.last(c, ignorenulls=True).over(fwd), F.last(c, ignorenulls=True).over(bwd)))
     return out
 
 

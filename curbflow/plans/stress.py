@@ -49,6 +49,7 @@ def stress_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def junction_stress_forecast_fallback_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The junction stress table with the smoothing forecast for every junction: repeatable, and nothing is trained."""
     hourly = hourly_counts(scored(spark, data_dir)).checkpoint()
-    return stress_profile(hourly).join(smoothed_stress(hourly), "junction_name").select(
+    forecast = smoothed_stress(hourly).select("junction_name", "smoothed_stress")
+    return stress_profile(hourly).join(forecast, "junction_name").select(
         "junction_name", F.col("smoothed_stress").alias("predicted_stress_next_h"), F.col("mean_stress").alias("historical_mean_stress"),
         F.col("peak_stress").alias("historical_peak_stress"), "total_violations", "data_hours")

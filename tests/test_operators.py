@@ -302,3 +302,16 @@ def test_pagerank_after_a_fixed_number_of_rounds(spark):
             rank = {n: 0.03 + 0.85 * (lost / 5 + sum(rank[s] * w / sum(x for a, _, x in edges if a == s) for s, t, w in edges if t == n)) for n in rank}
         found = graph.pagerank(nodes, spark.createDataFrame(edges, "source string, target string, weight double"), fixed_rounds=rounds).collect()
         assert {r["id"]: round(r["centrality"], 12) for r in found} == {n: round(v, 12) for n, v in rank.items()}
+
+
+def test_dense_grid_fills_and_signal_by_hand(spark):
+    day = lambda d: datetime(2024, 1, d).date()
+    profile = spark.createDataFrame([("a", day(1), 5, 2, 1.5), ("a", day(3), 7, 4, None), ("b", day(2), 0, 1, 3.0)], "junction_name string, date date, hour int, count long, avg_weight double")
+    grid = features.fill_descriptors(features.dense_grid(profile), ("avg_weight",))
+    rows = {(r["junction_name"], r["date"].day, r["hour"]): r for r in grid.collect()}
+    assert len(rows) == 2 * 3 * 24 and sum(r["count"] for r in rows.values()) == 7
+    assert rows["b", 3, 1]["days_since_start"] == 2 and {r["avg_weight"] for k, r in rows.items() if k[0] == "a"} == {1.5}
+    # Before its first ticket a junction takes that one's value, later ones follow the last known value.
+    assert rows["b", 1, 0]["avg_weight"] == rows["b", 3, 23]["avg_weight"] == 3.0
+    signal = {(r["junction_name"], r["date"].day, r["hour"]) for r in features.signal_filter(features.lag_rolling(grid)).collect()}
+    assert {k for k in signal if k[0] == "b"} == {("b", 2, h) for h in range(24)} | {("b", 3, 0)}

@@ -8,7 +8,7 @@ import pytest
 
 from curbflow.operators.feed import upsert
 from curbflow.operators.spatial import nearest_within
-from curbflow.plans import export_quality, hotspots, late_reviews, priorities
+from curbflow.plans import economics, export_quality, hotspots, late_reviews, priorities, stress
 from curbflow.sources.tables import FEED_SCHEMA, VIOLATION_FIELDS, VIOLATIONS_SCHEMA
 
 # Made up for the tests: one plain ticket, which each row changes in some fields.
@@ -114,3 +114,15 @@ def test_scorecard_has_each_junction_once(spark, sf0001, tmp_path):
     flagged = priorities.flag_above_quantile(priorities.standin_scores(tickets, keep=("junction_name",))).where("is_anomaly and junction_name <> 'No Junction'").count()
     assert card["flagged"].sum() == flagged
     assert "historical_peak_stress" in spark.read.option("header", True).csv(str(tmp_path)).columns
+
+
+def test_repeatable_stress_table_has_every_junction(spark, sf0001):
+    table = stress.junction_stress_forecast_fallback_only(spark, sf0001)
+    forecast = {r["junction_name"]: r["smoothed_stress"] for r in stress.smoothed_stress_forecast(spark, sf0001).collect()}
+    assert {r["junction_name"]: r["predicted_stress_next_h"] for r in table.collect()} == forecast
+    assert table.where("historical_peak_stress <> 1 or historical_mean_stress > 1").isEmpty()
+
+
+def test_unranked_returns_equal_the_full_report(spark, sf0001, tmp_path):
+    unranked = economics.roi_report_unranked(spark, sf0001, str(tmp_path))
+    assert unranked.exceptAll(economics.roi_report(spark, sf0001).select(unranked.columns)).isEmpty() and unranked.count() > 0
