@@ -32,7 +32,7 @@ def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
 class PieceTokens:
     """Encodes texts to token ids and back."""
 
-    def __init__(self, path: str, remembered_words: int = 200_000):
+    def __init__(self, path: str, remembered_characters: int = 4_000_000):
         model = SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
         pieces = [model.id_to_piece(i) for i in range(size)]
@@ -64,8 +64,9 @@ class PieceTokens:
         for side in (self.pair_keys >> 32, self.pair_keys & 0xFFFFFFFF):
             self.one_by_one[side[self.pair_ranks <= rank_of[side]]] = True
 
-        self.remembered_words = remembered_words
+        self.remembered_characters = remembered_characters
         self.known: dict[str, list[int]] = {}
+        self.known_characters = 0
         longest = max((len(p) for p in scores if not p.strip(SPACE)), default=1)
         whole = self._merge([" " * 2 * longest])[0] == [symbols[SPACE * longest]] * 2
         # Long runs of spaces become pieces of the greatest length from the left, so they can be cut there.
@@ -136,10 +137,12 @@ class PieceTokens:
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The ids of each whole text; an empty text has none."""
         split = [self.words.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
-        if len(self.known) > self.remembered_words:
+        if self.known_characters > self.remembered_characters:
             self.known.clear()
+            self.known_characters = 0
         if new := list({word for words in split for word in words if word not in self.known}):
             self.known.update(zip(new, self._merge(new), strict=True))
+            self.known_characters += sum(map(len, new))
         return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
 
     def decode(self, ids: list[int]) -> str:

@@ -12,8 +12,11 @@ from __future__ import annotations
 import hashlib
 import re
 import secrets
+import unicodedata
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
+from functools import lru_cache
+from ipaddress import IPv6Address
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +27,26 @@ from curbflow.llm.common import map_rows, read_table
 ROUNDS = 10
 FIRST_DAY, DAYS = date(1900, 1, 1), 73_049  # to the end of 2099
 KEY_SETTING = "spark.curbflow.pseudonymKey"
+#: Names of the months in English, German, French and Spanish, then the English short forms.
+MONTHS = [
+    "January February March April May June July August September October November December".split(),
+    "Januar Februar März April Mai Juni Juli August September Oktober November Dezember".split(),
+    "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split(),
+    "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre".split(),
+    "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split(),
+]
+
+
+@lru_cache(maxsize=4096)
+def _alphabet(character: str) -> str:
+    """The digits or letters that may replace a character: those of its kind and script, or none for other characters."""
+    for alphabet in ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"):
+        if character in alphabet:
+            return alphabet
+    if character.isascii() or not character.isalnum():
+        return ""
+    block, kind = ord(character) & ~0xFF, unicodedata.category(character)
+    return "".join(c for c in map(chr, range(max(block, 0x80), block + 0x100)) if unicodedata.category(c) == kind)
 
 
 class Feistel:
@@ -45,12 +68,11 @@ class Feistel:
         return values
 
     def characters(self, text: str, kind: str, valid: Callable[[str], bool] = lambda _: True) -> str:
-        """Permute the ASCII digits and letters of ``text`` within their kinds, again until the result is valid.
+        """Permute the digits and letters of ``text`` within their kinds and scripts, again until the result is valid.
 
         Since ``text`` is valid itself, the walk ends, and different texts get different results.
         """
-        alphabets = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-        places = [(i, a) for i, c in enumerate(text) for a in alphabets if c in a]
+        places = [(i, a) for i, c in enumerate(text) if (a := _alphabet(c))]
         while True:
             changed = self.permute([a.index(text[i]) for i, a in places], [len(a) for _, a in places], kind)
             shown = list(text)
@@ -121,23 +143,64 @@ def _address(feistel: Feistel, match: re.Match) -> str | None:
     return ".".join(map(str, parts))
 
 
-def _date(feistel: Feistel, match: re.Match) -> str | None:
-    form = "ymd" if match["y"] else "dmy"
-    year, month, day = (int(match[k] or match[k + "2"]) for k in "ymd")
-    if form == "dmy" and month > 12:
-        form, month, day = "mdy", day, month
+def _address6(feistel: Feistel, match: re.Match) -> str | None:
+    """The first group, which tells the kind of network, stays. Equal addresses are linked however they are written."""
+    try:
+        number = int(IPv6Address(match[0]))
+    except ValueError:
+        return None
+    first, *groups = (number >> shift & 0xFFFF for shift in range(112, -1, -16))
+    if not (0x2000 <= first < 0x4000 or 0xFC00 <= first < 0xFE00 or 0xFE80 <= first < 0xFEC0):
+        return None
+    changed = 0
+    for group in [first, *feistel.permute(groups, [65536] * 7, f"address6 {first}")]:
+        changed = changed << 16 | group
+    return str(IPv6Address(changed))
+
+
+def _other_day(feistel: Feistel, year: int, month: int, day: int, valid: Callable[[date], bool] = lambda _: True) -> date | None:
+    """The day that stands for another one; None if there is no such day or it lies outside the years covered."""
     try:
-        day = date(year, month, day)
+        number = (date(year, month, day) - FIRST_DAY).days
     except ValueError:
         return None
-    number = (day - FIRST_DAY).days
     if not 0 <= number < DAYS:
         return None
+    allowed = lambda t: int(t) < DAYS and valid(FIRST_DAY + timedelta(days=int(t)))
+    return FIRST_DAY + timedelta(days=int(feistel.characters(f"{number:05d}", "date", allowed)))
+
+
+def _date(feistel: Feistel, match: re.Match) -> str | None:
+    form = "ymd" if match["y"] else "dmy"
+    written = {k: match[k] or match[k + "2"] for k in "ymd"}
+    year, month, day = (int(written[k]) for k in "ymd")
+    if form == "dmy" and month > 12:
+        form, month, day = "mdy", day, month
     # A date with the month first is only told by its day, so its pseudonym has a day above 12, too.
-    valid = lambda t: int(t) < DAYS and (form != "mdy" or (FIRST_DAY + timedelta(days=int(t))).day > 12)
-    changed = int(feistel.characters(f"{number:05d}", "date", valid))
-    day = FIRST_DAY + timedelta(days=changed)
-    return _refill(match[0], "".join({"y": f"{day.year:04d}", "m": f"{day.month:02d}", "d": f"{day.day:02d}"}[k] for k in form))
+    changed = _other_day(feistel, year, month, day, lambda d: form != "mdy" or d.day > 12)
+    if changed is None:
+        return None
+    width = min(len(written["m"]), len(written["d"]))
+    shown = {"y": f"{changed.year:04d}", "m": f"{changed.month:0{width}d}", "d": f"{changed.day:0{width}d}"}
+    return (match["s"] or match["s2"]).join(shown[k] for k in form)
+
+
+def _named_date(feistel: Feistel, match: re.Match) -> str | None:
+    """A date with the name of its month gets another name of the same language, in the same case."""
+    day, name = ("d", "n") if match["n"] else ("d2", "n2")
+    written = match[name]
+    names, month = next((names, i) for names in MONTHS for i, n in enumerate(names) if n.lower() == written.lower())
+    changed = _other_day(feistel, int(match["y"] or match["y2"]), month + 1, int(match[day]))
+    if changed is None:
+        return None
+    other = names[changed.month - 1]
+    other = other.upper() if written.isupper() else other.lower() if written.islower() else other.capitalize()
+    parts = {day: f"{changed.day:0{2 if match[day][0] == '0' else 1}d}", name: other, "y" if match["y"] else "y2": f"{changed.year:04d}"}
+    text, at = "", match.start()
+    for group in sorted(parts, key=match.start):
+        text += match.string[at:match.start(group)] + parts[group]
+        at = match.end(group)
+    return text
 
 
 def _email(feistel: Feistel, match: re.Match) -> str:
@@ -148,14 +211,19 @@ def _secret(feistel: Feistel, match: re.Match) -> str:
     return match["before"] + feistel.characters(match["value"], "secret")
 
 
+_MONTH = "|".join(sorted({name for names in MONTHS for name in names}, key=lambda n: (-len(n), n)))
+
 #: What is looked for, in this order; a value stays if neither it nor a shorter one in its place passes validation.
 KINDS: list[tuple[str, re.Pattern, Callable[[Feistel, re.Match], str | None]]] = [
     ("secret", re.compile(r"""(?P<before>\b(?i:password|passwd|pwd|secret|token|api[_-]?key)\b["']?\s*[=:]\s*["']?)(?P<value>[^\s"',;]{6,})"""), _secret),
     ("secret", re.compile(r"(?P<before>\b(?=(?:AKIA|ASIA|ghp_|xox[bp]-|sk-)))(?P<value>[A-Za-z0-9_-]{20,})"), _secret),
-    ("email", re.compile(r"(?P<name>(?<![\w.+%-])[\w.+%-]+)(?P<host>@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"), _email),
+    ("email", re.compile(r"(?P<name>(?<![\w.+%-])[\w.+%-]+)(?P<host>@[\w-]+(?:\.[\w-]+)+)"), _email),
     ("iban", re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"), _iban),
     ("card", re.compile(r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-])"), _card),
-    ("date", re.compile(r"(?<![\w./-])(?:(?P<y>\d{4})(?P<s>[-/.])(?P<m>\d\d)(?P=s)(?P<d>\d\d)|(?P<d2>\d\d)(?P<s2>[-/.])(?P<m2>\d\d)(?P=s2)(?P<y2>\d{4}))(?![\w/-])"), _date),
+    ("date", re.compile(r"(?<![\w./-])(?:(?P<y>\d{4})(?P<s>[-/.])(?P<m>\d\d)(?P=s)(?P<d>\d\d)|(?P<d2>\d\d?)(?P<s2>[-/.])(?P<m2>\d\d?)(?P=s2)(?P<y2>\d{4}))(?![\w/-])"), _date),
+    ("date", re.compile(rf"(?i)(?<![\w./-])(?:(?P<d>\d\d?)(?:\.|st|nd|rd|th|er)? (?:de |of )?(?P<n>{_MONTH})\.?,? (?:de |del )?(?P<y>\d{{4}})"
+                        rf"|(?P<n2>{_MONTH})\.? (?P<d2>\d\d?)(?:st|nd|rd|th)?,? (?P<y2>\d{{4}}))(?![\w/-])"), _named_date),
+    ("address", re.compile(r"(?<![\w:.])[0-9A-Fa-f]{4}:(?:[0-9A-Fa-f]{0,4}:){1,6}[0-9A-Fa-f]{0,4}(?![\w:])"), _address6),
     ("address", re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"), _address),
     ("social", re.compile(r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"), _social),
     # After the 0 that starts a number within a country, or after a country code, digits come in groups of any size.

@@ -17,6 +17,7 @@ from curbflow.llm.common import map_rows, read_table, text_slices
 from curbflow.llm.labelled_sample import hash_fold, sample_per_label
 
 CELL, CHUNK = 64, 4  # bytes in a cell, cells in a chunk; a chunk starts at every cell
+BLOCK_CELLS = 1 << 16  # cells whose filter responses are held at once
 LEAST_BYTES = 32  # shorter texts are weighed as if they had so many bytes
 WIDTH, FILTERS, HIDDEN = 3, 8, 8
 ECHOES = range(2, 49)
@@ -75,8 +76,15 @@ def _filter_responses(weights: Weights, data: np.ndarray) -> np.ndarray:
     return total
 
 
+def _cell_responses(weights: Weights, data: np.ndarray) -> np.ndarray:
+    """Responses added up per cell. They take 32 times the room of the bytes, so long texts go block by block."""
+    size = BLOCK_CELLS * CELL
+    return np.concatenate([_filter_responses(weights, data[a:a + size + WIDTH - 1])[:size].reshape(-1, CELL, FILTERS).sum(axis=1)
+                           for a in range(0, max(len(data), 1), size)])
+
+
 def _forward(weights: Weights, cells: Cells) -> tuple[np.ndarray, ...]:
-    responses = _filter_responses(weights, cells.data).reshape(-1, CELL, FILTERS).sum(axis=1)
+    responses = _cell_responses(weights, cells.data)
     chunks = cells.over_chunks(np.c_[responses, cells.echo]) / cells.bytes_in[:, None]
     hidden = np.maximum(chunks @ weights["inner"] + weights["inner_shift"], 0)
     hidden[~cells.judged] = 0

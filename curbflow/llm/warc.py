@@ -10,10 +10,14 @@ source, so they can lie in any file system that Spark reaches.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import uuid
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,7 +28,11 @@ from pyspark.sql.types import StructType
 from curbflow.llm.common import read_table
 from curbflow.session import ensure_checkpoint_dir, ship_package
 
-VERSION = "WARC/1.1\r\n"
+MARK = "WARC/"
+VERSION = f"{MARK}1.1\r\n"
+START = re.compile(rb"\d+\.\d+\r?\n")  # what follows the mark where a record starts
+LARGEST_BLOCK = 2**31 - 1  # bytes that fit into a value of a row
+PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 LEAST_REVISITED_BYTES = 1000
 RECORD = ("record_type string, record_id string, concurrent_to string, refers_to string, target_uri string,"
           " payload_bytes long, payload_digest string, payload binary")
@@ -71,7 +79,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         _record("request", named("request", "page_id", F.col("copy")), uri, [concurrent], F.concat(F.lit("GET "), uri, F.lit(" HTTP/1.1\r\n\r\n"))),
         _record(F.when(revisit, "revisit").otherwise("response"), response, uri,
                 [line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
-                 F.when(revisit, line("WARC-Refers-To", named("response", "refers_to", F.lit(1)))).otherwise("")],
+                 F.when(revisit, F.concat(line("WARC-Refers-To", named("response", "refers_to", F.lit(1))), line("WARC-Profile", F.lit(PROFILE)))).otherwise("")],
                 F.when(revisit, http).otherwise(F.concat(http, "html"))),
         _record("metadata", named("metadata", "page_id", F.col("copy")), uri, [concurrent],
                 F.concat(F.lit("page-id: "), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit("\r\n")), end=""))
@@ -93,37 +101,76 @@ def _parsed(record: bytes, header_end: int) -> tuple:
         http, _, block = block.partition(b"\r\n\r\n")
         if kind == "revisit" and (told := re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)):
             size = int(told[1])
-    digest = headers.get("warc-payload-digest", "").removeprefix("sha1:") if kind == "revisit" else hashlib.sha1(block).hexdigest()
+    digest = _hexadecimal(headers.get("warc-payload-digest", "")) if kind == "revisit" else hashlib.sha1(block).hexdigest()
     return (kind, headers.get("warc-record-id"), headers.get("warc-concurrent-to"), headers.get("warc-refers-to"),
             headers.get("warc-target-uri"), len(block) if size is None else size, digest, block)
 
 
+def _hexadecimal(told: str) -> str:
+    """A SHA-1 as told by a header: most crawlers write it in base 32."""
+    digest = told.removeprefix("sha1:")
+    return base64.b32decode(digest).hex() if re.fullmatch("[A-Z2-7]{32}", digest) else digest
+
+
+def _block_span(held: bytearray) -> tuple[int, int] | None:
+    """Where the header and the block of a record end. None before the header is complete, (0, 0) if it tells no usable length."""
+    header_end = held.find(b"\r\n\r\n")
+    if header_end < 0:
+        return None
+    length = re.search(rb"(?i)\r\ncontent-length: *(\d+) *(?:\r\n|$)", held[:header_end])
+    return (header_end, header_end + 4 + int(length[1])) if length and int(length[1]) <= LARGEST_BLOCK else (0, 0)
+
+
+def _archive_records(parts: Iterable[bytes]) -> Iterator[tuple]:
+    """The records of one archive that was cut at each mark.
+
+    A record is whole if its length leads exactly to the next mark. Otherwise reading resumes at the
+    next mark that starts a record, and one row of type ``damaged`` tells how many bytes were passed over.
+    """
+    parts, again, lost = iter(parts), deque(), 0
+    while (part := again.popleft() if again else next(parts, None)) is not None:
+        span = None
+        if START.match(part):
+            held, taken = bytearray(part), [part]
+            while (span := span or _block_span(held)) is None or len(held) < span[1]:
+                if (more := again.popleft() if again else next(parts, None)) is None:
+                    break
+                held += MARK.encode() + more
+                taken.append(more)
+            if not span or len(held) < span[1] or not span[0] or held[span[1]:].strip(b"\r\n"):
+                span = None
+                again.extendleft(reversed(taken[1:]))
+        if span:
+            if lost:
+                yield ("damaged", None, None, None, None, lost, None, None)
+                lost = 0
+            yield _parsed(bytes(held), span[0])
+        elif part.strip():
+            lost += len(part)
+    if lost:
+        yield ("damaged", None, None, None, None, lost, None, None)
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of gzip archives of version 1.1: type, ids, target, and the payload with its size and SHA-1.
+    """The records of gzip archives of any version: type, ids, target, and the payload with its size and SHA-1.
 
     For a revisit, whose payload is stored elsewhere, size and digest are those that the record tells.
     Payloads may hold any bytes, even the line that starts a record: lengths decide where one ends.
+    Stretches that can't be read as records come as rows of type ``damaged`` with their size in
+    payload_bytes, so that a caller can count what an archive has lost.
     """
     ship_package(spark)
     schema = StructType.fromDDL(RECORD)
     arrow = to_arrow_schema(schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = b""
-        for batch in batches:
-            rows = []
-            for part in batch.column(0).to_pylist():
-                held = held + VERSION.encode() + part if held else part
-                header_end = held.find(b"\r\n\r\n")
-                length = re.search(rb"(?i)(?:^|\r\n)content-length: *(\d+)", held[:header_end]) if header_end >= 0 else None
-                if length and len(held) >= header_end + 4 + int(length[1]):
-                    rows.append(_parsed(held, header_end))
-                    held = b""
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows, strict=True), arrow, strict=True)], schema=arrow)
-
-    lines = spark.read.option("lineSep", VERSION).text(path)
-    return lines.select(F.col("value").cast("binary")).mapInArrow(parse, schema)
+        parts = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        records = (record for _, archive in groupby(parts, itemgetter(0)) for record in _archive_records(p for _, p in archive))
+        for rows in batched(records, 100):
+            yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows, strict=True), arrow, strict=True)], schema=arrow)
+
+    parts = spark.read.option("lineSep", MARK).text(path)
+    return parts.select("_metadata.file_path", F.col("value").cast("binary")).mapInArrow(parse, schema)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:

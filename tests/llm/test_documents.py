@@ -56,12 +56,31 @@ def test_values_are_found_in_all_common_forms(text, kept):
     assert changed.replace(kept, "", 1) != text.replace(kept, "", 1) and kept in changed
 
 
+@pytest.mark.parametrize(("text", "form"), [
+    # Made up: dates, addresses and names that belong to nobody.
+    ("born 3/4/1987.", r"born \d\d?/\d\d?/\d{4}\."), ("am 1.2.1987", r"am \d\d?\.\d\d?\.\d{4}"), ("on 4 March 1987", r"on \d\d? [A-Z][a-z]+ \d{4}"),
+    ("March 4th, 1987", r"[A-Z][a-z]+ \d\d?th, \d{4}"), ("am 4. März 1987", r"am \d\d?\. \w+ \d{4}"), ("le 1er mars 1987", r"le \d\d?er [a-zéû]+ \d{4}"),
+    ("4 de marzo de 1987", r"\d\d? de [a-z]+ de \d{4}"), ("from 2001:db8::ff00:42:8329 on", r"from 2001:[0-9a-f:]+ on"),
+    ("иван@example.com", r"[а-яѐ-ӿ]{4}@example\.com"), ("post.amt@müller.example", r"[a-z]{4}\.[a-z]{3}@müller\.example"),
+])
+def test_personal_values_change_within_their_form(text, form):
+    changed, count = pseudonymise(text, Feistel(b"key"))
+    assert count == 1 and changed != text and re.fullmatch(form, changed)
+
+
+def test_one_day_and_one_address_keep_one_pseudonym_however_written():
+    feistel = Feistel(b"key")
+    days = [pseudonymise(t, feistel)[0] for t in ("1987-03-04", "04.03.1987", "4/3/1987")]
+    assert len({tuple(sorted(int(n) for n in re.findall(r"\d+", d))) for d in days}) == 1
+    assert pseudonymise("2001:0db8:0:0:0:0:0:1", feistel) == pseudonymise("2001:db8::1", feistel)
+
+
 def test_month_first_dates_stay_apart_from_others():
     changed = [pseudonymise(f"01/{day}/1987", Feistel(b"key"))[0] for day in range(13, 32)]
     assert len(set(changed)) == 19 and all(int(t[:2]) <= 12 < int(t[3:5]) for t in changed)
 
 
-@pytest.mark.parametrize("text", ["0.12345678", "05.32.2024", "13/13/2024", "00 12 34 56 78", "page 01 of 12", "2024-01"])
+@pytest.mark.parametrize("text", ["0.12345678", "05.32.2024", "13/13/2024", "00 12 34 56 78", "page 01 of 12", "2024-01", "31 February 2024", "May 2024", "at 12:30:45", "a::b"])
 def test_other_numbers_stay(text):
     assert pseudonymise(text, Feistel(b"key")) == (text, 0)
 
@@ -203,3 +222,11 @@ def test_quality_learns_from_long_texts_and_needs_both_labels(spark):
     assert all(r["predicted"] == 1 - r["doc_id"] % 2 for r in found)
     with pytest.raises(ValueError, match="labelled"):
         quality.learn_quality(labels.where("quality = 1"), docs)
+
+
+def test_quality_of_long_texts_does_not_depend_on_blocks(monkeypatch, documents):
+    texts = [" ".join(documents["text"].dropna()[:40]), "", "short"]
+    weights = quality.fit(["good words in a row", "### $$$"], [1, 0])
+    whole = quality.predict(weights, texts)
+    monkeypatch.setattr(quality, "BLOCK_CELLS", 3)
+    assert (quality.predict(weights, texts) == whole).all()

@@ -1,5 +1,7 @@
 """Search, archives, extraction, packing and tokens, against brute force and the tokenizer libraries."""
 
+import base64
+import gzip
 import hashlib
 import random
 
@@ -132,6 +134,33 @@ def test_archives_return_what_was_written(spark, tmp_path):
     assert {bytes(c["response"]["payload"]) for c in captures if c["response"]["record_type"] == "response"} == {(h or "").encode() for _, _, h in pages}
 
 
+def _record(number: int, payload: bytes, version: str = "1.0", length: int | None = None) -> bytes:
+    head = f"WARC/{version}\r\nWARC-Type: resource\r\nWARC-Record-ID: <r:{number}>\r\nWARC-Target-URI: http://a.example/WARC/{number}\r\n"
+    return f"{head}Content-Length: {len(payload) if length is None else length}\r\n\r\n".encode() + payload + b"\r\n\r\n"
+
+
+def test_archives_of_any_version_and_with_damage(spark, tmp_path):
+    payloads = [b"one", b"", b"quotes WARC/1.0\r\n and " + _record(9, b"inner"), b"\xff\x00", b"five"]
+    (tmp_path / "old").mkdir()
+    for name, version in (("a", "1.0"), ("b", "1.1")):
+        (tmp_path / "old" / f"{name}.warc.gz").write_bytes(b"".join(gzip.compress(_record(i, p, version)) for i, p in enumerate(payloads)))
+    records = warc.read_records(spark, str(tmp_path / "old")).collect()
+    assert sorted((r["record_id"], bytes(r["payload"])) for r in records) == sorted((f"<r:{i}>", p) for i, p in enumerate(payloads) for _ in range(2))
+
+    (tmp_path / "bad").mkdir()
+    wrong = {1: 2, 3: 10**6, 5: 10**12}  # too short, too long, beyond any row
+    archive = b"".join(_record(i, b"payload", length=wrong.get(i)) for i in range(7)) + b"WARC/1.0\r\nWARC-Type: cut off"
+    (tmp_path / "bad" / "a.warc.gz").write_bytes(gzip.compress(archive))
+    records = warc.read_records(spark, str(tmp_path / "bad")).collect()
+    assert [r["record_id"] for r in records if r["record_type"] == "resource"] == ["<r:0>", "<r:2>", "<r:4>", "<r:6>"]
+    assert [r["record_type"] for r in records].count("damaged") == 4 and all(r["payload_bytes"] > 0 for r in records)
+
+
+def test_revisits_tell_digests_in_either_notation():
+    digest = hashlib.sha1(b"x").digest()
+    assert warc._hexadecimal("sha1:" + base64.b32encode(digest).decode()) == warc._hexadecimal("sha1:" + digest.hex()) == digest.hex()
+
+
 def test_main_text_of_unseen_layouts(spark):
     # Made up: a page in a layout that has comments, a form, a notice and a sidebar.
     words = "and the of it was with for that this on"
