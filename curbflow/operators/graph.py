@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.numeric import round_half_even
+from curbflow.session import ensure_checkpoint_dir
 
 DAMPING = 0.85
 MAX_ROUNDS = 100
@@ -91,3 +92,42 @@ def _weighted(weights: list[float]) -> Column:
     """The sum of a node's first parts, each times its weight."""
     pairs = F.zip_with(F.slice("parts", 1, len(weights)), F.array(*[F.lit(w) for w in weights]), lambda part, weight: part * weight)
     return F.aggregate(pairs, F.lit(0.0), lambda total, x: total + x)
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for the nodes of ``links`` (a, b); a component is named by its smallest node.
+
+    Each round hangs every node's larger neighbours, then its smaller ones, on the smallest node
+    near it, until only stars are left; the number of rounds grows with the logarithm of the size.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    stars = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before = None
+    while True:
+        state = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(stars.select("b", "b").distinct())
+        before = state
+        both = stars.union(stars.select("b", "a"))
+        nearest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
+        larger = both.join(nearest, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+        lowest = larger.groupBy("a").agg(F.min("b").alias("root"))
+        smaller = larger.join(lowest, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).where("a <> b")
+        stars = smaller.union(lowest).distinct().checkpoint()
+
+
+def corridors(junctions: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups of junctions that chains of ``links`` (a, b) connect, with their tickets and the junction that is worst off.
+
+    ``junctions`` has junction_name, tickets, total_cis and stress, one row each, and is read several
+    times. A junction without links is a corridor of its own. The worst off is the one with the highest
+    stress; ties go to more tickets, then to the smaller name.
+    """
+    members = connected_components(links).select(F.col("node").alias("junction_name"), "component")
+    worst = F.struct(-F.col("stress"), -F.col("tickets"), "junction_name")
+    total = junctions.agg(F.sum("total_cis")).scalar()
+    return (junctions.join(members, "junction_name", "left").groupBy(F.coalesce("component", "junction_name").alias("corridor"))
+            .agg(F.count(F.lit(1)).alias("junctions"), F.sum("tickets").alias("tickets"), F.sum("total_cis").alias("total_cis"),
+                 F.min_by("junction_name", worst).alias("source_junction"))
+            .withColumn("cis_share", F.try_divide("total_cis", total))
+            .select("corridor", "junctions", "tickets", "total_cis", "cis_share", "source_junction"))

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbflow.operators.feed import CURRENT_COLUMNS, upsert
+from curbflow.operators.feed import CURRENT_COLUMNS, junction_surges, ticket_versions, upsert
 from curbflow.plans.common import output_dir
 from curbflow.sources.sinks import write_parquet
 from curbflow.sources.tables import read_feed, read_violations, table_path
@@ -52,3 +52,22 @@ def feed_latest_status_stream(spark: SparkSession, data_dir: str, work_dir: str
     feed_streams.run_latest_status(spark, table_path(data_dir, "violation_feed"),
                                    os.path.join(base, "checkpoint"), os.path.join(base, "status"))
     return feed_streams.read_keyed_table(spark, os.path.join(base, "status"), feed_streams.STATUS_SCHEMA)
+
+
+def ticket_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every version of every ticket, to rerun reports as of a past date and to trace corrections."""
+    path = output_dir(spark, "ticket_history", out_dir)
+    write_parquet(ticket_versions(read_violations(spark, data_dir), read_feed(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+def junction_surge_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None, least_tickets: int = 5, times_usual: float = 2.0) -> DataFrame:
+    """Junction hours that get far more tickets than usual, as the feed streams in.
+
+    A second call with the same ``work_dir`` resumes after the messages that were already read.
+    """
+    base = output_dir(spark, "junction_surges", work_dir)
+    placements = os.path.join(base, "placements")
+    feed_streams.run_ticket_placements(spark, table_path(data_dir, "violation_feed"), os.path.join(base, "checkpoint"), placements)
+    placed = feed_streams.read_keyed_table(spark, placements, feed_streams.PLACEMENT_SCHEMA)
+    return junction_surges(placed, read_violations(spark, data_dir), least_tickets, times_usual)

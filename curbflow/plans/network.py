@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from curbflow.operators.spatial import junction_centroids as centroids_op
 from curbflow.operators.spatial import pairs_within_radius
+from curbflow.operators.graph import corridors
 from curbflow.operators.graph import spillover_edges as edges_op
+from curbflow.operators.scoring import named_junctions
 from curbflow.operators.timeseries import hourly_counts
 from curbflow.plans.common import scored, spillover, standin_stress
 
@@ -67,3 +69,16 @@ def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("nodes"),
         F.max("centrality").alias("max_centrality"),
     ).select("nodes", edges.agg(F.count(F.lit(1))).scalar().alias("edges"), "max_centrality")
+
+
+def congestion_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Junctions that pass congestion on to each other, as areas to restrict or patrol as a whole.
+
+    Of two junctions within the spillover radius, at least one passes congestion on to the other, so
+    every such pair is a link.
+    """
+    s = scored(spark, data_dir).select("junction_name", "created_ts", "latitude", "longitude", "cis")
+    junctions = named_junctions(s).groupBy("junction_name").agg(F.count(F.lit(1)).alias("tickets"), F.sum("cis").alias("total_cis"))
+    junctions = junctions.join(standin_stress(hourly_counts(s)), "junction_name", "left").fillna(0.0, subset=["stress"]).checkpoint()
+    pairs = pairs_within_radius(centroids_op(s).checkpoint())
+    return corridors(junctions, pairs.select(F.col("junction_a").alias("a"), F.col("junction_b").alias("b")))

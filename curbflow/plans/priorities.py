@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbflow.functions.timeparse import utc_date
 from curbflow.operators import economics, hotspots, planning
 from curbflow.operators.anomaly import flag_above_quantile, standin_scores
-from curbflow.operators.scoring import named_junctions
+from curbflow.operators.demand_roster import demand_roster
+from curbflow.operators.scoring import dated, named_junctions
 from curbflow.operators.timeseries import hourly_counts, stress_profile
 from curbflow.plans.common import output_dir, scored, spillover, standin_stress
 from curbflow.sources.sinks import write_csv_report
@@ -145,3 +147,10 @@ def junction_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None =
     table = table.join(economics.junction_roi(s).select("junction_name", "roi_ratio", "roi_rank"), "junction_name", "left").fillna(0, subset=list(counts))
     return table.select("junction_name", "rank", "priority_score", "historical_mean_stress", "historical_peak_stress", "centrality",
                         "officer_assigned", "patrol_stop", *counts, "roi_ratio", "roi_rank")
+
+
+def week_ahead_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many officers each shift of next week needs and which junctions they cover, beside last week's plan and tickets."""
+    tickets = named_junctions(dated(scored(spark, data_dir))).select(
+        "junction_name", utc_date(F.col("created_ts")).alias("date"), F.coalesce("hour_ist", F.lit(0)).alias("hour"))
+    return demand_roster(tickets)
