@@ -23,8 +23,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from curbflow.llm.common import map_rows, read_table, text_slices
-from curbflow.llm.components import connected_components
 from curbflow.llm.shingles import mixed
+from curbflow.operators.graph import connected_components
 from curbflow.session import ensure_checkpoint_dir, ship_package
 
 BLOCK = 128  # the most characters from one start to the next

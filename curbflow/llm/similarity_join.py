@@ -24,8 +24,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from curbflow.llm.common import map_rows, read_table, text_slices
-from curbflow.llm.components import connected_components
 from curbflow.llm.shingles import mixed, shingle_sets
+from curbflow.operators.graph import connected_components
 from curbflow.session import ensure_checkpoint_dir, ship_package
 
 LONG_LIST = 48  # groups that share a shingle are paired one by one up to so many; more are compared as a list

@@ -9,8 +9,8 @@ import pyarrow as pa
 import pytest
 
 from curbflow.llm import fingerprints, language, pseudonyms, quality, similarity_join
-from curbflow.llm.components import connected_components
 from curbflow.llm.pseudonyms import Feistel, pseudonymise
+from curbflow.operators.graph import connected_components
 
 ODD_DOCUMENTS = [(1, None), (2, ""), (2, ""), (3, " \n "), (None, "one two"), (4, "x")]
 
