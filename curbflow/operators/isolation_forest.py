@@ -104,8 +104,9 @@ def fit(features: DataFrame, columns: list[str], key: str = "violation_id", n_tr
     ship_package(spark)
     copies = Window.partitionBy(key)
     rows = features.select(key, *columns).withColumn("_copy", F.row_number().over(copies.orderBy(F.lit(1))))
-    n = rows.count()
+    n = features.count()
     psi = min(sample_size, n)
+
     def candidates(tau: float) -> DataFrame:
         trees = F.sequence(F.lit(0), F.lit(n_trees - 1))
         ut = F.transform(trees, lambda t: F.struct(
@@ -117,7 +118,8 @@ def fit(features: DataFrame, columns: list[str], key: str = "violation_id", n_tr
             F.col("_t.tree").alias("tree"), F.col("_t.u").alias("u"), key, "_copy", *columns)
 
     tau = min(1.0, CANDIDATE_FACTOR * psi / max(n, 1))
-    cand = candidates(tau)
+    # About CANDIDATE_FACTOR x psi rows for each tree, however many rows there are; stored, since they are read twice.
+    cand = candidates(tau).checkpoint(eager=True)
     short = cand.groupBy("tree").count().filter(F.col("count") >= psi).count() < n_trees
     if short and tau < 1.0:
         cand = candidates(1.0)
