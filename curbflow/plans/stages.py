@@ -33,10 +33,12 @@ class StageFailed(RuntimeError):
     """A stage raised; the run stops there."""
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
+def _finished_at(spark: SparkSession, path: str) -> int | None:
+    """When the output at ``path`` was completed, in milliseconds; None if it wasn't."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p).getModificationTime() if fs.exists(p) else None
 
 
 def _p(out: str, name: str) -> str:
@@ -125,28 +127,38 @@ def stage7_roi(spark, data_dir, out):
     write_json_report(planning.roster_summary(roster), _p(out, "shift_schedule/summary"))
 
 
-# (name, function, output folder that marks completion)
-STAGES: list[tuple[str, Callable, str]] = [
-    ("ingest", stage0_ingest, "scored"),
-    ("junction_stress", stage1_stress, "junction_stress"),
-    ("spillover", stage2_spillover, "spillover_graph/links"),
-    ("priorities", stage3_priorities, "enforcement_priorities_csv"),
-    ("attribution", stage4_attribution, "attribution"),
-    ("policy", stage5_policy, "policy_report"),
-    ("anomalies_hotspots", stage6_anomalies, "repeat_locations"),
-    ("roi", stage7_roi, "shift_schedule/summary"),
+# (name, function, output folder that marks completion, stages whose outputs it reads)
+STAGES: list[tuple[str, Callable, str, tuple[str, ...]]] = [
+    ("ingest", stage0_ingest, "scored", ()),
+    ("junction_stress", stage1_stress, "junction_stress", ("ingest",)),
+    ("spillover", stage2_spillover, "spillover_graph/links", ("ingest", "junction_stress")),
+    ("priorities", stage3_priorities, "enforcement_priorities_csv", ("ingest", "junction_stress", "spillover")),
+    ("attribution", stage4_attribution, "attribution", ("ingest",)),
+    ("policy", stage5_policy, "policy_report", ("priorities", "attribution")),
+    ("anomalies_hotspots", stage6_anomalies, "repeat_locations", ("ingest",)),
+    ("roi", stage7_roi, "shift_schedule/summary", ("ingest", "priorities")),
 ]
 
 
+def _up_to_date(spark: SparkSession, out: str, marker: str, inputs: tuple[str, ...]) -> bool:
+    """Whether a stage's output is complete and no older than the outputs it was made from."""
+    finished = _finished_at(spark, _p(out, marker))
+    made_from = [_finished_at(spark, _p(out, stage[2])) for stage in STAGES if stage[0] in inputs]
+    return finished is not None and all(t is not None and t <= finished for t in made_from)
+
+
 def run_stages(spark: SparkSession, data_dir: str, out: str, resume: bool = False, stop_after: str | None = None,
                only: list[str] | None = None) -> DataFrame:
-    """Run the stages in order; returns (stage, output, status, seconds) per stage run or reused."""
+    """Run the stages in order; returns (stage, output, status, seconds) per stage run or reused.
+
+    With ``resume``, a stage is reused if its output is complete and none of its inputs was made anew since.
+    """
     log = []
-    for i, (name, fn, marker) in enumerate(STAGES):
+    for i, (name, fn, marker, inputs) in enumerate(STAGES):
         if only is not None and name not in only:
             continue
         target = _p(out, marker)
-        if resume and _complete(spark, target):
+        if resume and _up_to_date(spark, out, marker, inputs):
             log.append((i, name, target, "reused", 0.0))
         else:
             t0 = time.time()
