@@ -117,3 +117,11 @@ def _snyder_utm(lat, lon, lon0):
     y = k0 * (m + n * math.tan(phi) * (aa ** 2 / 2 + (5 - t + 9 * c + 4 * c * c) * aa ** 4 / 24
                                        + (61 - 58 * t + t * t + 600 * c - 330 * ep2) * aa ** 6 / 720))
     return x, y
+
+
+def test_times_keep_their_fraction_and_zone_and_refuse_other_texts(spark):
+    texts = {"2024-01-05 13:22:10.1234567Z": "2024-01-05 13:22:10.123456", "2024-01-05T13:22:10": "2024-01-05 13:22:10", "2024-01-05 13:22:10+00:00\n": "2024-01-05 13:22:10",
+             "2024-02-30 13:22:10": None, "2024-01-05 24:00:00": None, "2024-01-05 13:22:10+05:30": None, " 2024-01-05 13:22:10": None, "2024-01-05": None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = df.select("t", parse_utc_timestamp("t").cast("string").alias("at")).collect()
+    assert {r["t"]: r["at"] for r in found} == texts
