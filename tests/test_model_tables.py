@@ -33,6 +33,19 @@ def test_classifier_tables_take_little_disk(spark):
     assert size() - before < 100 * n
 
 
+def test_only_rows_with_a_repeated_key_are_moved_to_number_them(spark):
+    n = 5000
+    df = spark.range(n, numPartitions=3).select("id", (F.col("id") * 7919 % n).alias("key"), F.lit(1).alias("part"))
+    repeated = spark.createDataFrame([(n, 7, 1), (n + 1, 7, 2), (n + 2, None, 1), (n + 3, None, 1)], "id long, key long, part int")
+    rows = metrics.numbered_copies(df.union(repeated), "key", F.col("part")).select("*", F.spark_partition_id().alias("task")).collect()
+    assert len(rows) == n + 4
+    assert sorted(r["_copy"] for r in rows if r["key"] == 7) == [1, 1, 2] and sorted(r["_copy"] for r in rows if r["key"] is None) == [1, 2]
+    once = [r for r in rows if r["key"] not in (7, None)]
+    assert {r["_copy"] for r in once} == {1}
+    # In the order of the input; moved rows would be sorted by key.
+    assert all(a["id"] < b["id"] for a, b in zip(once, once[1:], strict=False) if a["task"] == b["task"])
+
+
 def test_splits_and_folds_follow_the_order_of_the_hash(spark):
     ids = [i // 2 if i < 40 else i for i in range(3000)]
     df = spark.createDataFrame([(i, int(i % 7 == 0)) for i in ids], "violation_id long, label int")
