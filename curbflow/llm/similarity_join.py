@@ -45,9 +45,10 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
-    """How many documents hold the shingles that fall to each of a fixed number of counters.
+    """How many documents hold the shingles that fall to each of a fixed number of counters, in steps of an eighth of a doubling.
 
-    Each task adds up its own counters; they are then added across tasks, slice by slice.
+    Each task adds up its own counters; they are then added across tasks, slice by slice. Only the steps, one byte each,
+    reach the driver and go out to the tasks again.
     """
     ship_package(docs.sparkSession)
     schema = StructType.fromDDL("slice int, counts binary")
@@ -75,12 +76,13 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
             for i, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 sums[i] = sums.get(i, np.int64(0)) + np.frombuffer(counts.as_buffer(), np.uint32)
         for i, counts in sums.items():
-            yield pa.RecordBatch.from_pydict({"slice": [i], "counts": [counts.tobytes()]}, schema=arrow)
+            steps = np.minimum(np.round(8 * np.log2(counts + 1)), 255).astype(np.uint8)
+            yield pa.RecordBatch.from_pydict({"slice": [i], "counts": [steps.tobytes()]}, schema=arrow)
 
-    counts = np.zeros((SLICES, COUNTERS // SLICES), np.int64)
+    counts = np.zeros((SLICES, COUNTERS // SLICES), np.uint8)
     for row in docs.select("text").mapInArrow(count, schema).repartition(SLICES, "slice").mapInArrow(add, schema).collect():
-        counts[row["slice"]] = np.frombuffer(row["counts"], np.int64)
-    return np.minimum(counts, 2 ** 32 - 1).astype(np.uint32).ravel()
+        counts[row["slice"]] = np.frombuffer(row["counts"], np.uint8)
+    return counts.ravel()
 
 
 def first_shingles(docs: DataFrame, words: int, percent: int, counts: np.ndarray) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 
 from curbflow.llm import fingerprints, language, pseudonyms, quality, similarity_join
 from curbflow.llm.pseudonyms import Feistel, pseudonymise
+from curbflow.llm.shingles import shingle_sets
 from curbflow.operators.graph import connected_components
 
 ODD_DOCUMENTS = [(1, None), (2, ""), (2, ""), (3, " \n "), (None, "one two"), (4, "x")]
@@ -230,3 +231,12 @@ def test_quality_of_long_texts_does_not_depend_on_blocks(monkeypatch, documents)
     whole = quality.predict(weights, texts)
     monkeypatch.setattr(quality, "BLOCK_CELLS", 3)
     assert (quality.predict(weights, texts) == whole).all()
+
+
+def test_shingle_counters_reach_the_driver_as_one_byte_each(spark):
+    docs = spark.createDataFrame([(i, "the common words of all" + f" and word {i}" * (i % 2)) for i in range(300)], "doc_id long, text string")
+    counts = similarity_join.shingle_counts(docs, 4)
+    assert counts.nbytes == similarity_join.COUNTERS
+    common = similarity_join._counter(shingle_sets(["the common words of"], 4)[0])[0]
+    rare = similarity_join._counter(shingle_sets(["of all and word"], 4)[0])[0]
+    assert counts[common] > counts[rare] > 0
