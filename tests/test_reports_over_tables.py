@@ -60,6 +60,22 @@ def test_returns_before_and_after_messages(spark):
     assert same.where("tickets_before <> tickets_after or not roi_ratio_before <=> roi_ratio_after or roi_rank_before <> roi_rank_after").isEmpty()
 
 
+def test_merging_messages_moves_only_the_columns_that_are_wanted(spark):
+    export = _tickets(spark, {}, {"violation_id": 2}).select("violation_id", "junction_name")
+    feed = spark.createDataFrame([tuple((PLAIN | {"received_at": dt.datetime(2024, 5, 1), "junction_name": "C"})[f.name] for f in FEED_SCHEMA)], FEED_SCHEMA)
+    merged = upsert(export, feed)
+    assert merged.columns == ["violation_id", "received_at", "source", "junction_name"]
+    assert {(r["violation_id"], r["source"], r["junction_name"]) for r in merged.collect()} == {(1, "feed", "C"), (2, "export", "A")}
+
+
+def test_single_tickets_are_checked_in_place(spark):
+    """Tickets made up for the test: the rows that are shuffled are those of tickets with several."""
+    raw = _tickets(spark, {}, {}, {"violation_id": 2, "latitude": None}, {"violation_id": 3})
+    failing = export_quality.failing_rows(raw)
+    assert sorted((r["violation_id"], r["broken"]) for r in failing.collect()) == [(1, ["repeated_row"]), (2, ["no_position"])]
+    assert "LeftAnti" in failing._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_reliability_by_hand(spark):
     scores = spark.createDataFrame([(0.05, False), (0.31, True), (0.39, False), (1.0, True), (0.95, True)], "probability double, outcome boolean")
     rows = {r["band"]: r for r in late_reviews.reliability(scores).collect()}
