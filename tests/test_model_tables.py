@@ -53,6 +53,9 @@ def test_splits_and_folds_follow_the_order_of_the_hash(spark):
     ends = {(r["label"], r["split"]): r for r in split.groupBy("label", "split").agg(F.min("h").alias("lo"), F.max("h").alias("hi")).collect()}
     assert all(ends[lab, "test"]["hi"] < ends[lab, "train"]["lo"] for lab in (0, 1))
     dealt = metrics.stratified_assignment(df, "label", "violation_id", folds=5).groupBy("label", "fold").count().collect()
+    numbered = metrics.numbered_copies(df, "violation_id")
+    plan = metrics.stratified_assignment(numbered, "label", "violation_id", folds=5)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan  # no row is moved to deal it
     for lab in (0, 1):
         sizes = [r["count"] for r in dealt if r["label"] == lab]
         assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1 and sum(sizes) == df.where(F.col("label") == lab).count()
