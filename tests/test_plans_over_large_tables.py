@@ -32,3 +32,14 @@ def test_flagged_tickets_are_not_scored_again(spark, sf0001):
     for job in (anomalies.anomalies_by_hour, anomalies.top_anomalous_junctions):
         assert "created_datetime" not in _optimized(job(spark, sf0001)) and "data_sent_to_scita" not in _optimized(job(spark, sf0001))
         assert "regexp" not in _optimized(job(spark, sf0001)).lower()
+
+
+def test_outer_white_space_goes_before_unusual_line_ends_too(spark):
+    texts = {" bus \t\n": "bus", "bus \u2028": "bus\u2028", "\x0bmini  bus\r\n": "mini  bus", " \n": "", "": ""}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_ws(F.col("t"))).collect()
+    assert {r[0]: r[1] for r in rows} == texts
+
+
+def test_offences_are_searched_without_a_function_for_each_item(spark, sf0001):
+    tickets = scored(spark, sf0001).select("violation_id", "near_crossing")
+    assert "exists(" not in _optimized(tickets)
