@@ -43,3 +43,12 @@ def test_outer_white_space_goes_before_unusual_line_ends_too(spark):
 def test_offences_are_searched_without_a_function_for_each_item(spark, sf0001):
     tickets = scored(spark, sf0001).select("violation_id", "near_crossing")
     assert "exists(" not in _optimized(tickets)
+
+
+def test_forest_scores_reach_tickets_by_their_features(spark):
+    s = _tickets(spark)
+    scores, tickets = models.forest_tables(s)
+    assert not _joined_on_ids(tickets)
+    assert tickets.columns == [*s.columns, "anomaly_score", "is_anomaly"]
+    both = tickets.join(scores.withColumnRenamed("anomaly_score", "expected"), "violation_id").where("anomaly_score = expected")
+    assert both.count() == tickets.count() == 400
