@@ -52,3 +52,9 @@ def test_forest_scores_reach_tickets_by_their_features(spark):
     assert tickets.columns == [*s.columns, "anomaly_score", "is_anomaly"]
     both = tickets.join(scores.withColumnRenamed("anomaly_score", "expected"), "violation_id").where("anomaly_score = expected")
     assert both.count() == tickets.count() == 400
+
+
+def test_junctions_are_forecast_in_more_tasks_than_cores(spark):
+    hourly = spark.sql("select concat('J', id % 3) junction_name, timestamp_seconds(id * 3600) hour_bucket, 1 + id % 5 count from range(60)")
+    plan = _optimized(stress_forecast(hourly))
+    assert "RepartitionByExpression [junction_name" in plan and f", {4 * group_parallelism(spark)}" in plan
