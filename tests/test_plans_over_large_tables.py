@@ -58,3 +58,10 @@ def test_junctions_are_forecast_in_more_tasks_than_cores(spark):
     hourly = spark.sql("select concat('J', id % 3) junction_name, timestamp_seconds(id * 3600) hour_bucket, 1 + id % 5 count from range(60)")
     plan = _optimized(stress_forecast(hourly))
     assert "RepartitionByExpression [junction_name" in plan and f", {4 * group_parallelism(spark)}" in plan
+
+
+def test_hourly_series_are_spread_over_more_tasks_than_cores(spark):
+    profile = features.hourly_record_profile(features.rich_junction_records(_tickets(spark), 1))
+    grid = features.dense_grid(profile)
+    assert grid.rdd.getNumPartitions() > group_parallelism(spark)
+    assert grid.count() == 2 * 28 * 24 and grid.agg(F.sum("count")).first()[0] == 400
