@@ -65,3 +65,9 @@ def test_hourly_series_are_spread_over_more_tasks_than_cores(spark):
     grid = features.dense_grid(profile)
     assert grid.rdd.getNumPartitions() > group_parallelism(spark)
     assert grid.count() == 2 * 28 * 24 and grid.agg(F.sum("count")).first()[0] == 400
+
+
+def test_hourly_forecast_is_broadcast_to_tickets(spark, sf0001):
+    for job in (feature_plans.forecast_attachment, feature_plans.congestion_by_vehicle):
+        plan = job(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+        assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
