@@ -71,3 +71,10 @@ def test_hourly_forecast_is_broadcast_to_tickets(spark, sf0001):
     for job in (feature_plans.forecast_attachment, feature_plans.congestion_by_vehicle):
         plan = job(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
         assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_station_hour_rates_come_from_stored_counts(spark):
+    rows = encoding.model_b_rows(_tickets(spark))
+    table, mean = encoding.station_hour_encoding(rows)
+    assert "Aggregate [police_station" not in _optimized(table)
+    assert spark.range(1).select(mean).first()[0] == 0.75
