@@ -78,3 +78,14 @@ def test_station_hour_rates_come_from_stored_counts(spark):
     table, mean = encoding.station_hour_encoding(rows)
     assert "Aggregate [police_station" not in _optimized(table)
     assert spark.range(1).select(mean).first()[0] == 0.75
+
+
+def test_probabilities_are_added_to_tickets_in_place(spark):
+    tickets = _tickets(spark)
+    _, encode = encoding.ticket_encoder(encoding.reviewed(encoding.model_b_rows(tickets)))
+    known = spark.createDataFrame([(0, 0.2), (1, 0.8)], "label int, raw_score double")
+    calibration, _ = metrics.fit_isotonic(known, "label", "raw_score")
+    out = models.with_probability(tickets, encode, BoostedTrees("logistic", 0.0, []), calibration)
+    assert not _joined_on_ids(out)
+    assert out.columns == [*tickets.columns, "validation_proba"] and {r[0] for r in out.select("validation_proba").collect()} == {0.5}
+    assert out.drop("validation_proba").exceptAll(tickets).isEmpty() and out.where("latitude is null").count() == 40
