@@ -89,3 +89,8 @@ def test_probabilities_are_added_to_tickets_in_place(spark):
     assert not _joined_on_ids(out)
     assert out.columns == [*tickets.columns, "validation_proba"] and {r[0] for r in out.select("validation_proba").collect()} == {0.5}
     assert out.drop("validation_proba").exceptAll(tickets).isEmpty() and out.where("latitude is null").count() == 40
+
+
+def test_no_two_of_ten_fits_share_a_task(spark):
+    rows = spark.range(10).select(F.col("id").cast("int").alias("fit"))
+    assert fits.task_per_fit(rows, 10).select(F.spark_partition_id()).distinct().count() == 10
