@@ -1,10 +1,11 @@
 """How jobs over many tickets are planned: what is read again, joined on and shuffled."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from curbflow.functions.text import strip_ws
 from curbflow.operators import encoding, features, metrics, models as fits
-from curbflow.operators.boosted_trees import BoostedTrees
+from curbflow.operators.boosted_trees import BoostedTrees, binned
 from curbflow.operators.scoring import score_violations
 from curbflow.operators.stress_model import stress_forecast
 from curbflow.plans import anomalies, features as feature_plans, models
@@ -94,3 +95,9 @@ def test_probabilities_are_added_to_tickets_in_place(spark):
 def test_no_two_of_ten_fits_share_a_task(spark):
     rows = spark.range(10).select(F.col("id").cast("int").alias("fit"))
     assert fits.task_per_fit(rows, 10).select(F.spark_partition_id()).distinct().count() == 10
+
+
+def test_bins_take_one_byte_each():
+    values = np.array([[0.5, 7.0], [1.5, np.nan]])
+    bins = binned(values, [np.array([1.0]), np.arange(63.0)])
+    assert bins.dtype == np.uint8 and bins.tolist() == [[0, 1], [7, 0]]
