@@ -101,3 +101,16 @@ def test_bins_take_one_byte_each():
     values = np.array([[0.5, 7.0], [1.5, np.nan]])
     bins = binned(values, [np.array([1.0]), np.arange(63.0)])
     assert bins.dtype == np.uint8 and bins.tolist() == [[0, 1], [7, 0]]
+
+
+def test_hours_get_their_encodings_and_ranks_where_they_are(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        table = features.hourly_feature_table(_tickets(spark), 1)
+        plan = table._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+    grid = features.dense_grid(features.hourly_record_profile(features.rich_junction_records(_tickets(spark), 1)))
+    assert "rank(" not in _optimized(features.daily_count_rank(grid))
