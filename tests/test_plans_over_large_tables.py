@@ -114,3 +114,8 @@ def test_hours_get_their_encodings_and_ranks_where_they_are(spark):
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
     grid = features.dense_grid(features.hourly_record_profile(features.rich_junction_records(_tickets(spark), 1)))
     assert "rank(" not in _optimized(features.daily_count_rank(grid))
+
+
+def test_descriptors_are_filled_in_two_sorted_passes(spark):
+    grid = features.dense_grid(features.hourly_record_profile(features.rich_junction_records(_tickets(spark), 1)))
+    assert _optimized(features.fill_descriptors(grid)).count("Window [") == 2
