@@ -119,3 +119,9 @@ def test_hours_get_their_encodings_and_ranks_where_they_are(spark):
 def test_descriptors_are_filled_in_two_sorted_passes(spark):
     grid = features.dense_grid(features.hourly_record_profile(features.rich_junction_records(_tickets(spark), 1)))
     assert _optimized(features.fill_descriptors(grid)).count("Window [") == 2
+
+
+def test_long_means_read_running_sums(spark):
+    grid = spark.sql("select 'J' junction_name, date'2024-01-01' date, cast(id as int) hour, id % 3 count from range(24)")
+    for described in (features.lag_rolling(grid), features.ewm_feature(grid)):
+        assert not any(text in _optimized(described) for text in ("avg(", "collect_list"))
