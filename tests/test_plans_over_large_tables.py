@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from curbflow.functions.text import strip_ws
 from curbflow.operators import encoding, features, metrics, models as fits
 from curbflow.operators.boosted_trees import BoostedTrees, binned
+from curbflow.operators.graph import pagerank
 from curbflow.operators.scoring import score_violations
 from curbflow.operators.stress_model import stress_forecast
-from curbflow.plans import anomalies, features as feature_plans, models
+from curbflow.plans import anomalies, features as feature_plans, models, stages
 from curbflow.plans.common import scored
 from curbflow.session import group_parallelism
 from curbflow.sources.tables import VIOLATIONS_SCHEMA
@@ -125,3 +126,13 @@ def test_long_means_read_running_sums(spark):
     grid = spark.sql("select 'J' junction_name, date'2024-01-01' date, cast(id as int) hour, id % 3 count from range(24)")
     for described in (features.lag_rolling(grid), features.ewm_feature(grid)):
         assert not any(text in _optimized(described) for text in ("avg(", "collect_list"))
+
+
+def test_spillover_stage_reads_positions_of_tickets_once(spark, tmp_path, monkeypatch):
+    _tickets(spark).write.parquet(str(tmp_path / "scored"))
+    spark.sql("select 'J0' junction_name, 0.5D predicted_stress_next_h, 200L total_violations").write.parquet(str(tmp_path / "junction_stress"))
+    ranked = []
+    monkeypatch.setattr(stages, "pagerank", lambda nodes, edges, key: ranked.append(_optimized(nodes)) or pagerank(nodes, edges, key))
+    stages.stage2_spillover(spark, None, str(tmp_path))
+    assert len(ranked) == 1 and "latitude" not in ranked[0]
+    assert spark.read.json(str(tmp_path / "spillover_graph/nodes")).count() == 2
